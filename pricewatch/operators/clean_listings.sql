@@ -1,43 +1,4 @@
--- products_filtered rows computed with DuckDB over the tables watchlist and listing_snapshots.
-WITH entries AS (
-    SELECT search_terms, keywords, product_category, product_name, count(*) AS copies
-    FROM watchlist
-    GROUP BY ALL
-),
-pairs AS (
-    SELECT l.*, e.keywords, e.product_category, e.product_name, e.copies
-    FROM listing_snapshots l
-    JOIN entries e USING (search_terms)
-),
-flagged AS (
-    SELECT *,
-        CASE
-            WHEN NOT coalesce(condition = 'new', false) THEN 'condition'
-            WHEN coalesce(list_bool_or(list_transform(list_filter(keywords, lambda k: k IS NOT NULL),
-                                                      lambda k: regexp_matches(lower(title), k))), false) THEN 'keywords'
-            WHEN coalesce(shipping_free AND price < 8000, false) THEN 'shipping'
-            WHEN coalesce(installments_rate = 0, false) THEN 'interest_free'
-        END AS dropped_by
-    FROM pairs
-),
-band AS (
-    SELECT search_date, search_terms, keywords, product_category, product_name,
-           median(price) AS m, stddev_samp(price) AS s
-    FROM flagged
-    WHERE dropped_by IS NULL
-    GROUP BY ALL
-),
-kept AS (
-    SELECT f.*
-    FROM flagged f
-    LEFT JOIN band b
-      ON f.search_date = b.search_date AND f.search_terms = b.search_terms
-     AND f.keywords IS NOT DISTINCT FROM b.keywords
-     AND f.product_category IS NOT DISTINCT FROM b.product_category
-     AND f.product_name IS NOT DISTINCT FROM b.product_name
-    WHERE f.dropped_by IS NULL
-      AND NOT coalesce(f.price < b.m - 2 * b.s OR f.price > b.m + 2 * b.s, false)
-)
+-- products_filtered rows computed with DuckDB from the staged pairs (a view named staged).
 SELECT search_date, search_terms, id, title, condition, currency_id, price,
        coalesce(original_price, price) AS original_price,
        installments_quantity, installments_rate,
@@ -45,4 +6,5 @@ SELECT search_date, search_terms, id, title, condition, currency_id, price,
        CAST(seller_id AS VARCHAR) AS seller_id, seller_nickname, address_state_id, address_state_name,
        seller_reputation, shipping_pick_up, shipping_free, shipping_logistic_type,
        product_category, product_name
-FROM kept, range(copies)
+FROM staged, range(copies)
+WHERE stage IS NULL

@@ -93,12 +93,11 @@ def staged_listings(listings: DataFrame, watchlist: DataFrame,
     reached = F.col("dropped_by").isNull()
     outside = F.coalesce((F.col("price") < F.col("band_lower")) | (F.col("price") > F.col("band_upper")),
                          F.lit(False))
-    return (staged
-            .withColumn("dropped_by", F.when(reached & outside, F.lit("outliers")).otherwise(F.col("dropped_by")))
-            .withColumn("band_median", F.when(reached, F.col("band_median")))
-            .withColumn("band_std", F.when(reached, F.col("band_std")))
-            .withColumn("band_lower", F.when(reached, F.col("band_lower")))
-            .withColumn("band_upper", F.when(reached, F.col("band_upper"))))
+    return staged.select(
+        *[c for c in staged.columns if c not in ("dropped_by", "band_median", "band_std", "band_lower", "band_upper")],
+        F.when(reached & outside, F.lit("outliers")).otherwise(F.col("dropped_by")).alias("dropped_by"),
+        *[F.when(reached, F.col(c)).alias(c) for c in ("band_median", "band_std", "band_lower", "band_upper")],
+    )
 
 
 def encode_products_filtered(kept: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
--- Daily price statistics computed with DuckDB over the cleaned rows (a view named clean_listings).
+-- Daily price statistics over the cleaned rows (view clean_listings), computed with DuckDB.
 SELECT search_date, search_terms,
        count(price) AS count,
        sum(price::DECIMAL(38,10))::DOUBLE / nullif(count(price), 0) AS mean,
