@@ -1,19 +1,24 @@
-"""Cutting lineage with reliable checkpoints in the shared checkpoint folder."""
+"""Cutting lineage with tables written to the shared checkpoint folder."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from pricewatch.session import checkpoint_dir
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and continue from the stored result (a reliable checkpoint).
+    """Compute ``df`` once, store it, and continue from the stored rows.
 
     Used for small per-group results that several later branches read (so the plan that
     produced them is neither re-planned nor re-run per branch) and before writes that must not
-    depend lazily on the table they change. The files live under ``spark.checkpoint.dir``, a
-    folder shared by the cluster, so a lost executor does not lose them.
+    depend lazily on the table they change. The rows are written as Parquet under
+    ``spark.checkpoint.dir``, a folder the cluster shares, so a lost executor does not lose
+    them; writing once avoids the second computation a reliable RDD checkpoint performs.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/pricewatch-stored/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

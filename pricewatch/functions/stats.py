@@ -54,32 +54,38 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str,
     (output name -> probability in [0, 1]). Groups without values are absent; callers that
     need them left-join the result. Null key values form groups of their own.
 
-    Values are first counted per (group, value), so repeated values cost nothing. A group with
-    at most ``max_distinct`` distinct values is finished by Spark's ``percentile`` over those
-    (value, count) pairs, holding at most ``max_distinct`` entries in one task. Larger groups
-    take the bucketed path described in the module docstring. Both paths live in one lazy
-    plan; when no group is large, adaptive execution prunes the bucketed path after its first
-    (empty) stage.
+    Values are first counted per (group, value), so repeated values cost nothing, and the pairs
+    are stored once. A group with at most ``max_distinct`` distinct values is finished by
+    Spark's ``percentile`` over its (value, count) pairs, holding at most ``max_distinct``
+    entries in one task. Larger groups take the bucketed path described in the module
+    docstring; whether any group is that large is checked on the stored pairs first, so the
+    common case plans no bucketed path at all.
     """
     user_keys = list(keys)
     names = list(probs)
     # The group keys travel as one struct so that null key values form groups and match in joins.
     values = (df.select(F.struct(*user_keys).alias("_g"), F.col(value).cast("double").alias("_v"))
               .where(F.col("_v").isNotNull() & ~F.isnan("_v")))
-    counted = values.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    # Stored once: every later branch reads these pairs instead of recomputing the input plan.
+    counted = materialize(values.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c")))
     sizes = counted.groupBy("_g").agg(F.count(F.lit(1)).alias("_d"), F.sum("_c").alias("_n"))
-    tagged = counted.join(sizes, "_g")
-
-    small = (tagged.where(F.col("_d") <= max_distinct)
-             .groupBy("_g").agg(F.max("_n").alias("n"),
-                                F.percentile("_v", [float(probs[n]) for n in names], F.col("_c")).alias("_p"))
-             .select("_g", "n", *[F.col("_p")[i].alias(name) for i, name in enumerate(names)]))
-    # The large path starts at its own exchange (hashed on group and value, so a large group is
-    # spread over many tasks); when it is empty, adaptive execution drops everything after it.
-    large_rows = (tagged.where(F.col("_d") > max_distinct).select("_g", "_v", "_c", "_n")
-                  .repartition("_g", "_v"))
-    large = _bucketed_percentiles(large_rows, probs, buckets)
-    both = small.unionByName(large)
+    percentages = [float(probs[n]) for n in names]
+
+    def finish(pairs: DataFrame) -> DataFrame:
+        return (pairs.groupBy("_g").agg(F.sum("_c").alias("n"), F.percentile("_v", percentages, F.col("_c")).alias("_p"))
+                .select("_g", "n", *[F.col("_p")[i].alias(name) for i, name in enumerate(names)]))
+
+    if sizes.where(F.col("_d") > max_distinct).isEmpty():
+        # No large group: every group finishes with percentile over its (value, count) pairs.
+        both = finish(counted)
+    else:
+        tagged = counted.join(sizes, "_g")
+        small = finish(tagged.where(F.col("_d") <= max_distinct).select("_g", "_v", "_c"))
+        # The large path starts at its own exchange, hashed on group and value, so a large
+        # group is spread over many tasks.
+        large_rows = (tagged.where(F.col("_d") > max_distinct).select("_g", "_v", "_c", "_n")
+                      .repartition("_g", "_v"))
+        both = small.unionByName(_bucketed_percentiles(large_rows, probs, buckets))
     # One row per group: stored once so that every later branch reads the result, not the plan.
     return materialize(both.select(*[F.col("_g")[k].alias(k) for k in user_keys], "n", *names))
 
