@@ -21,8 +21,8 @@ KINDS = ["email", "ip", "card", "phone"]
 # Documents with candidates that the field learns from: those with the smallest ids.
 TRAINING_DOCS = 400
 # Marginal probability from which a token is reported.
-MIN_PROBABILITY = 0.95
-_STEPS, _RATE, _DECAY, _PASSES = 300, 0.5, 1e-3, 8
+MIN_PROBABILITY = 0.9
+_STEPS, _RATE, _DECAY, _PASSES = 600, 3.0, 1e-4, 8
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _DOTTED, _CARD = re.compile(r"[0-9]+(?:\.[0-9]+)*"), re.compile(r"[0-9](?:[ -]?[0-9])+")
