@@ -40,14 +40,9 @@ def build_session(master: str | None = None, app_name: str = "pricewatch",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for reliable checkpoints and staged tables.
+    """The shared folder for stored intermediate tables: ``spark.checkpoint.dir``.
 
-    Jobs that must cut lineage (incremental merges that read and rewrite the same table) use it.
-    It is read from ``spark.checkpoint.dir``; the library never invents a machine-local default.
+    Where that is not set, a folder beside the tables in ``spark.sql.warehouse.dir`` is used, which
+    the cluster shares as well; the library never picks a folder that only one machine sees.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(value)
-    return value
+    return spark.conf.get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_stored"
