@@ -69,15 +69,12 @@ def _deal(window_words: int, shards: int):
 
 
 def _settle(dealt: pa.Table) -> pa.Table:
-    """All entries of one shard -> per document the windows that a smaller document has too."""
+    """All entries of one shard -> documents and windows that a smaller document has too."""
     flat = lambda name: dealt[name].combine_chunks().flatten().to_numpy()
     docs, windows = flat("doc"), flat("window")
     later = _later(docs, windows)
     docs, windows = np.r_[docs[later], flat("later_doc")], np.r_[windows[later], flat("later_window")]
-    order = np.argsort(docs, kind="stable")
-    docs, windows = docs[order], windows[order]
-    begins = np.flatnonzero(np.r_[True, np.diff(docs) != 0])[: len(docs)]
-    return pa.table({"doc": pa.array(docs[begins], pa.int64()), "windows": _lists(windows, np.r_[begins, len(docs)])})
+    return pa.table({"doc": docs, "window": windows})
 
 
 def _cut(window_words: int):
@@ -126,8 +123,8 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     size = known.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     dealt = known.mapInArrow(_deal(window_words, 1 + size // shard_bytes), _DEALT)
     # Written, so that the windows' shuffle is over before the texts' begins.
-    later = materialize(dealt.groupBy("shard").applyInArrow(_settle, "doc bigint, windows array<bigint>"))
-    repeated = later.groupBy(F.col("doc").alias("_doc")).agg(F.flatten(F.collect_list("windows")).alias("_repeated"))
+    later = materialize(dealt.groupBy("shard").applyInArrow(_settle, "doc bigint, window bigint"))
+    repeated = later.groupBy(F.col("doc").alias("_doc")).agg(F.collect_list("window").alias("_repeated"))
     joined = docs.join(repeated, F.col(doc_id).cast("long") == F.col("_doc"), "left").drop("_doc")
     cut = F.arrow_udf(_cut(window_words), "struct<n_words:bigint,n_removed:bigint,text:string>")
     return joined.withColumn("kept", cut(F.col(text), F.col("_repeated"))).drop("_repeated")
