@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 
 from pricewatch.session import checkpoint_dir
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, store it, and continue from the stored rows.
@@ -20,5 +22,11 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/pricewatch-stored/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    # The rows are stored, so the shuffle files behind them can go as soon as they are written.
+    before = spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
