@@ -2,27 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Constructs whose meaning changes when patterns are joined: groups referred to by number or name.
+_GROUPS = r"\\[1-9k]|\(\?<[A-Za-z]"
 
-def exclusion_pattern(keywords: Column | str) -> Column:
-    """One regular expression that finds a match exactly when any keyword does.
 
-    Each keyword is an unanchored, case-sensitive Java regular expression; wrapping each in a
-    non-capturing group and joining them with ``|`` lets the title be scanned once per row
-    instead of once per keyword. Null keywords are ignored; a list with no keyword gives null,
-    which excludes nothing.
+def exclusion_patterns(keywords: Column | str) -> Column:
+    """Regular expressions of which one finds a match exactly when any keyword does.
+
+    Each keyword is an unanchored, case-sensitive Java regular expression. Plain ones are joined
+    with ``|``, so that a title is scanned once for all of them; one that names or refers to groups
+    stays a pattern of its own. Null keywords are ignored; without keywords nothing is excluded.
     """
     kw = F.col(keywords) if isinstance(keywords, str) else keywords
     present = F.filter(kw, lambda k: k.isNotNull())
-    joined = F.array_join(F.transform(present, lambda k: F.concat(F.lit("(?:"), k, F.lit(")"))), "|")
-    return F.when(F.size(present) > 0, joined)
+    alone = F.filter(present, lambda k: k.rlike(_GROUPS))
+    plain = F.transform(F.filter(present, lambda k: ~k.rlike(_GROUPS)), lambda k: F.concat(F.lit("(?:"), k, F.lit(")")))
+    return F.when(F.size(plain) > 0, F.concat(F.array(F.array_join(plain, "|")), alone)).otherwise(alone)
+
+
+def matches_any(text: Column, patterns: Column) -> Column:
+    """True when ``text`` contains a match of one of ``patterns``; false for a null text or list."""
+    return F.coalesce(F.exists(patterns, lambda p: F.rlike(text, p)), F.lit(False))
+
+
+def whole_json(text: Column | str) -> Column:
+    """The VARIANT of a text that is one JSON value; null when it is invalid or has more behind it.
+
+    The parser stops after the first value, so the text is parsed as a list that must hold one.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(text) if isinstance(text, str) else text, F.lit("]")))
+    first, second = (F.try_variant_get(listed, f"$[{i}]", "variant") for i in (0, 1))
+    return F.when(second.isNull(), first)
 
 
-def matches_any(text: Column, pattern: Column) -> Column:
-    """True when ``text`` contains a match of ``pattern``; false for a null text or pattern."""
-    return F.coalesce(F.rlike(text, pattern), F.lit(False))
+def accept_repeated_keys(df: DataFrame) -> DataFrame:
+    """Let the session's JSON parser keep the last value of a repeated key instead of failing."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df
 
 
 def attributes_to_map(attributes: Column | str) -> Column:

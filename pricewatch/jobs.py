@@ -259,6 +259,11 @@ def full_history_rebuild_job(spark: SparkSession, folder: str, warehouse: str |
     return _pa(spark, warehouse)
 
 
+def summary_contract_violations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuilt summaries that break the price_analysis contract, found before any is stored."""
+    return contracts.summary_contract_violations(daily.rebuilt_summary(_listings(spark, folder), _pages(spark, folder), _watchlist(spark, folder)))
+
+
 def clustered_history_write_job(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Write cleaned listings as products_filtered laid out by search; read it back."""
     warehouse = warehouse or new_warehouse(spark, "clustered")

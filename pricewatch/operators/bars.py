@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricewatch.functions.text import accept_repeated_keys, whole_json
 from pricewatch.schemas import BAR_FIELDS
 
 SERIES_MEMBER = "Time Series (Daily)"
@@ -30,7 +31,7 @@ def parse_payloads(series: DataFrame) -> DataFrame:
     reason: ``invalid_json``; else ``note`` for a rate-limit note; else ``error`` for an error
     message; else ``no_series``. ``message`` holds the note or error text.
     """
-    parsed = series.withColumn("_v", F.expr("try_parse_json(payload)"))
+    parsed = accept_repeated_keys(series).withColumn("_v", whole_json("payload"))
     series_kind = F.expr(f"schema_of_variant(variant_get(_v, '$[\"{SERIES_MEMBER}\"]'))")
     note = F.expr("try_variant_get(_v, '$.Note', 'string')")
     error = F.expr("try_variant_get(_v, '$[\"Error Message\"]', 'string')")
@@ -80,7 +81,7 @@ def bar_versions(series: DataFrame) -> DataFrame:
                            by_prefix.alias("_e"))
 
     def field(i: int):
-        return F.filter("_e", lambda e: e["k"] == F.lit(str(i)))[0]["v"]
+        return F.get(F.filter("_e", lambda e: e["k"] == F.lit(str(i))), F.lit(0))["v"]
 
     cols = []
     for i, name in enumerate(BAR_FIELDS, start=1):

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pricewatch.functions.joins import join_dimension
 from pricewatch.functions.lineage import materialize
 from pricewatch.functions.stats import exact_median
-from pricewatch.functions.text import exclusion_pattern, json_text, matches_any
+from pricewatch.functions.text import exclusion_patterns, json_text, matches_any
 from pricewatch.schemas import PRODUCTS_FILTERED_COLUMNS, SNAPSHOT_COLUMNS
 
 FREE_SHIPPING_THRESHOLD = 8000.0
@@ -43,12 +43,13 @@ ENTRY_COLUMNS = ["search_terms", "keywords", "product_category", "product_name"]
 def watchlist_entries(watchlist: DataFrame) -> DataFrame:
     """Distinct watchlist entries with their number of copies and compiled exclusion pattern.
 
-    ``entry_id`` identifies an entry within its search terms (a hash of the entry's content;
+    ``entry_id`` identifies an entry within its search terms (a hash of the entry as JSON text, which
+    tells a null from an empty list and one column from the next;
     two different entries of the same search would have to collide in 64 bits to be merged).
     """
     return (watchlist.groupBy(*ENTRY_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-            .withColumn("entry_id", F.xxhash64(*ENTRY_COLUMNS))
-            .withColumn("exclusion", exclusion_pattern("keywords")))
+            .withColumn("entry_id", F.xxhash64(F.to_json(F.struct(*ENTRY_COLUMNS), {"ignoreNullFields": "false"})))
+            .withColumn("exclusion", exclusion_patterns("keywords")))
 
 
 def attach_watchlist(listings: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -161,7 +162,7 @@ def keyword_hit_counts(listings: DataFrame, watchlist: DataFrame) -> DataFrame:
     candidates = listings.where(F.col("condition") == "new").select(
         "search_terms", F.lower(F.col("title")).alias("_title"))
     per_row = join_dimension(candidates, keywords, "search_terms", "inner")
-    hits = (per_row.where(matches_any(F.col("_title"), F.col("keyword")))
+    hits = (per_row.where(matches_any(F.col("_title"), F.array("keyword")))
             .groupBy("search_terms", "keyword").agg(F.count(F.lit(1)).alias("matched_rows")))
     return (keywords.join(hits, ["search_terms", "keyword"], "left")
             .select("search_terms", "keyword",

@@ -1,11 +1,11 @@
 """Table sinks: guarded appends, key-level merges and write layouts on partitioned Parquet.
 
-History tables are Parquet folders partitioned by ``search_date``. That makes the question a
-guard asks ("which days are stored?") a listing of partition folders rather than a scan, and
-lets reruns and merges rewrite only the days they touch (dynamic partition overwrite).
+History tables are Parquet folders partitioned by ``search_date``. A batch has few days: guards
+and merges fetch them first and filter the table by their values, so that other days' folders are
+not read, and reruns and merges rewrite only the days they touch (dynamic partition overwrite).
 
-Batches are materialised with a reliable ``checkpoint()`` (in the shared checkpoint folder)
-before they are written, so a write never depends lazily on the table it changes.
+Batches are stored in the shared checkpoint folder before they are written, so a write never
+depends lazily on the table it changes.
 """
 
 from __future__ import annotations
@@ -38,9 +38,19 @@ def read_history(spark: SparkSession, path: str, schema) -> DataFrame:
     return read_table_or_empty(spark, path, schema)
 
 
-def stored_keys(spark: SparkSession, path: str, schema, key: Sequence[str]) -> DataFrame:
-    """Distinct values of ``key`` already stored in the table at ``path``."""
-    return read_history(spark, path, schema).select(*key).distinct()
+def days_in(df: DataFrame, day: str = "search_date") -> list:
+    """The distinct days of a batch; at most as many as the calendar has."""
+    return sorted(row[0] for row in df.select(day).dropna().distinct().collect())
+
+
+def on_days(table: DataFrame, days: list, day: str = "search_date") -> DataFrame:
+    """Rows of the given days, filtered by value so that only their partitions are read."""
+    return table.where(F.col(day).isin(days)) if days else table.where(F.lit(False))
+
+
+def stored_keys(spark: SparkSession, path: str, schema, key: Sequence[str], days: list) -> DataFrame:
+    """Distinct values of ``key`` that the table at ``path`` holds on ``days``."""
+    return on_days(read_history(spark, path, schema), days).select(*key).distinct()
 
 
 def write_partitioned(df: DataFrame, path: str, mode: str = "append",
@@ -54,7 +64,8 @@ def write_partitioned(df: DataFrame, path: str, mode: str = "append",
     order = ["search_date", *cluster]
     tie = ["id"] if "id" in df.columns else []
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = df.repartitionByRange(parts, *order, *tie).sortWithinPartitions(*cluster, "search_date", *tie)
+    # The day leads the order: a partitioned write sorts by it again unless the rows already are.
+    laid_out = df.repartitionByRange(parts, *order, *tie).sortWithinPartitions(*order, *tie)
     (laid_out.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
      .option("partitionOverwriteMode", "dynamic").partitionBy("search_date").parquet(path))
 
@@ -70,7 +81,7 @@ def guarded_append(spark: SparkSession, batch: DataFrame, path: str, schema,
     """
     key = list(key)
     batch = materialize(batch)
-    keys = stored_keys(spark, path, schema, key)
+    keys = stored_keys(spark, path, schema, key, days_in(batch))
     if mode == "all_or_nothing":
         clash = batch.select(*key).distinct().join(keys, key, "left_semi")
         if not clash.isEmpty():
@@ -92,7 +103,7 @@ def composite_key_append(spark: SparkSession, batch: DataFrame, path: str, schem
     """Append the batch rows whose composite key is not stored; report the rows left out."""
     key = list(key)
     batch = materialize(batch)
-    keys = stored_keys(spark, path, schema, key)
+    keys = stored_keys(spark, path, schema, key, days_in(batch))
     left_out = materialize(batch.join(keys, key, "left_semi"))
     to_load = batch.join(keys, key, "left_anti")
     rows = to_load.count()
@@ -111,8 +122,7 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, schema,
     columns = [f.name for f in schema.fields]
     batch = materialize(batch.select(*columns))
     stored = read_history(spark, path, schema)
-    days = batch.select("search_date").distinct()
-    touched = stored.join(days, "search_date", "left_semi")
+    touched = on_days(stored, days_in(batch))
     kept = touched.join(batch.select(*key).distinct(), key, "left_anti")
     merged = materialize(kept.select(*columns).unionByName(batch))
     write_partitioned(merged, path, "overwrite")
@@ -128,7 +138,7 @@ def dedupe(spark: SparkSession, path: str, schema) -> int:
     repeated_days = (stored.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
                      .where(F.col("_copies") > 1)
                      .select("search_date").distinct())
-    touched = stored.join(repeated_days, "search_date", "left_semi")
+    touched = on_days(stored, days_in(repeated_days))
     before = touched.count()
     fixed = materialize(touched.distinct())
     after = fixed.count()

@@ -29,18 +29,20 @@ from pyspark.sql import functions as F
 
 from pricewatch import schemas
 from pricewatch.operators.cleaning import FREE_SHIPPING_THRESHOLD, clean_listings
-from pricewatch.operators.contracts import listing_contract_violations
+from pricewatch.operators.contracts import listing_contract_violations, summary_contract_violations
 from pricewatch.operators.flatten import flatten_pages
 from pricewatch.operators.storage import (
     LoadReport,
+    days_in,
     guarded_append,
     materialize,
+    on_days,
     read_history,
     write_partitioned,
     write_stage,
 )
 from pricewatch.operators.summary import price_summary
-from pricewatch.sources.pages import bad_page_bodies, first_pages, latest_usable_pages
+from pricewatch.sources.pages import first_pages, latest_usable_pages, unusable_landings
 
 PF = "products_filtered"
 PA = "price_analysis"
@@ -53,6 +55,13 @@ class RunReport:
     loads: dict[str, LoadReport] = field(default_factory=dict)
     quarantined_pages: int = 0
     contract_violations: int = 0
+    summary_violations: int = 0
+
+    def store(self, spark: SparkSession, warehouse: str) -> None:
+        """Add one row per load to the warehouse's ``load_reports`` table."""
+        rows = [(name, "loaded" if load.loaded else "skipped", load.rows, load.skipped_keys) for name, load in self.loads.items()]
+        reports = spark.createDataFrame(rows, "table_name string, outcome string, rows_loaded long, keys_skipped long")
+        reports.withColumn("reported_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(table_path(warehouse, "load_reports"))
 
 
 def table_path(warehouse: str, name: str) -> str:
@@ -81,12 +90,22 @@ def load_products_filtered(spark: SparkSession, pages: DataFrame, watchlist: Dat
                            report: RunReport | None = None) -> DataFrame:
     """Extract-and-clean task: landed pages to products_filtered, at most once per search date.
 
-    Returns the rows this call appended (empty when the batch's days were already stored).
+    Returns the cleaned rows of the landed days, whether or not they were stored before.
     """
     report = report if report is not None else RunReport()
-    quarantine = materialize(bad_page_bodies(pages))
+    cleaned = prepare_listings(pages, watchlist, warehouse, threshold, report)
+    report.loads[PF] = guarded_append(spark, cleaned, table_path(warehouse, PF), schemas.PRODUCTS_FILTERED)
+    return cleaned
+
+
+def prepare_listings(pages: DataFrame, watchlist: DataFrame, warehouse: str, threshold: float, report: RunReport) -> DataFrame:
+    """Clean the landed days, archive their stages, and set aside unusable landings and broken rows.
+
+    What is set aside is stored per search day, so a rerun replaces it instead of adding it again.
+    """
+    quarantine = materialize(unusable_landings(pages))
     report.quarantined_pages = quarantine.count()
-    quarantine.write.mode("append").parquet(table_path(warehouse, "quarantine/pages"))
+    write_stage(quarantine, table_path(warehouse, "quarantine/pages"))
 
     latest = materialize(latest_usable_pages(pages))
     flat = flatten_pages(latest)
@@ -95,48 +114,59 @@ def load_products_filtered(spark: SparkSession, pages: DataFrame, watchlist: Dat
 
     violations = materialize(listing_contract_violations(cleaned))
     report.contract_violations = violations.count()
-    violations.write.mode("append").parquet(table_path(warehouse, "quarantine/products_filtered"))
-
-    pf = guarded_append(spark, cleaned, table_path(warehouse, PF), schemas.PRODUCTS_FILTERED)
-    report.loads[PF] = pf
-    if not pf.loaded:
-        return spark.createDataFrame([], schemas.PRODUCTS_FILTERED)
+    write_stage(violations, table_path(warehouse, "quarantine/products_filtered"))
     return cleaned
 
 
-def summarize_stored_days(spark: SparkSession, warehouse: str, days: DataFrame) -> DataFrame:
-    """Daily summaries of the products_filtered rows stored for ``days`` (search_date column)."""
+def check_summary(summary: DataFrame, warehouse: str, report: RunReport) -> None:
+    """Store the violations of the price_analysis contract before the summary is loaded."""
+    violations = materialize(summary_contract_violations(summary))
+    report.summary_violations = violations.count()
+    write_stage(violations, table_path(warehouse, "quarantine/price_analysis"))
+
+
+def summarize_stored_days(spark: SparkSession, warehouse: str, days: list) -> DataFrame:
+    """Daily summaries of the products_filtered rows stored for ``days``; other days are not read."""
     stored = read_history(spark, table_path(warehouse, PF), schemas.PRODUCTS_FILTERED)
-    return price_summary(stored.join(days, "search_date", "left_semi"))
+    return price_summary(on_days(stored, days))
 
 
 def daily_price_history_run(spark: SparkSession, pages: DataFrame, watchlist: DataFrame, warehouse: str,
                             threshold: float = FREE_SHIPPING_THRESHOLD) -> RunReport:
     """One run of the whole daily job, from landed pages to both history tables."""
     report = RunReport()
-    cleaned_days = (flatten_pages(latest_usable_pages(pages)).select("search_date").distinct())
-    days = materialize(cleaned_days)
-    load_products_filtered(spark, pages, watchlist, warehouse, threshold, report)
-    load_price_analysis(spark, warehouse, days, report)
+    cleaned = load_products_filtered(spark, pages, watchlist, warehouse, threshold, report)
+    load_price_analysis(spark, warehouse, days_in(cleaned), report)
+    report.store(spark, warehouse)
     return report
 
 
-def load_price_analysis(spark: SparkSession, warehouse: str, days: DataFrame, report: RunReport) -> None:
+def load_price_analysis(spark: SparkSession, warehouse: str, days: list, report: RunReport) -> None:
     """Summary task: summarise the stored listings of ``days`` and append them, guarded by day."""
-    summary = summarize_stored_days(spark, warehouse, days)
+    summary = materialize(summarize_stored_days(spark, warehouse, days))
+    check_summary(summary, warehouse, report)
     report.loads[PA] = guarded_append(spark, summary, table_path(warehouse, PA), schemas.PRICE_ANALYSIS)
 
 
 def archive_backfill(spark: SparkSession, listings: DataFrame, watchlist: DataFrame, warehouse: str,
                      threshold: float = FREE_SHIPPING_THRESHOLD) -> RunReport:
-    """Load every archived day not yet stored: listings and summaries, new-keys mode by day."""
+    """Load the listings and summaries of every archived day that price_analysis does not have.
+
+    The new days are chosen once, for both tables. Listings come first and by new days only, so a
+    run that stopped between the two loads is completed by the next one.
+    """
     report = RunReport()
-    cleaned = materialize(clean_listings(listings, watchlist, threshold))
+    archived = days_in(listings)
+    stored = set(days_in(on_days(read_history(spark, table_path(warehouse, PA), schemas.PRICE_ANALYSIS), archived)))
+    new = on_days(listings, [day for day in archived if day not in stored])
+    cleaned = materialize(clean_listings(new, watchlist, threshold))
     report.contract_violations = listing_contract_violations(cleaned).count()
     report.loads[PF] = guarded_append(spark, cleaned, table_path(warehouse, PF), schemas.PRODUCTS_FILTERED,
                                       mode="new_keys")
-    report.loads[PA] = guarded_append(spark, price_summary(cleaned), table_path(warehouse, PA),
-                                      schemas.PRICE_ANALYSIS, mode="new_keys")
+    summary = materialize(price_summary(cleaned))
+    check_summary(summary, warehouse, report)
+    report.loads[PA] = guarded_append(spark, summary, table_path(warehouse, PA), schemas.PRICE_ANALYSIS, mode="new_keys")
+    report.store(spark, warehouse)
     return report
 
 
@@ -163,12 +193,18 @@ def daily_catchup_backfill(spark: SparkSession, listings: DataFrame, watchlist:
     return outcome
 
 
+def rebuilt_summary(listings: DataFrame, pages: DataFrame, watchlist: DataFrame,
+                    threshold: float = FREE_SHIPPING_THRESHOLD) -> DataFrame:
+    """Daily summaries of both listing sources, archived and landed."""
+    archive = clean_listings(listings, watchlist, threshold)
+    landed = clean_listings(flatten_pages(latest_usable_pages(pages)), watchlist, threshold)
+    return price_summary(archive.unionByName(landed))
+
+
 def full_history_rebuild(spark: SparkSession, listings: DataFrame, pages: DataFrame, watchlist: DataFrame,
                          warehouse: str, threshold: float = FREE_SHIPPING_THRESHOLD) -> DataFrame:
     """Rebuild price_analysis from both listing sources, replacing what is stored."""
-    archive = clean_listings(listings, watchlist, threshold)
-    landed = clean_listings(flatten_pages(latest_usable_pages(pages)), watchlist, threshold)
-    rebuilt = materialize(price_summary(archive.unionByName(landed)))
+    rebuilt = materialize(rebuilt_summary(listings, pages, watchlist, threshold))
     (rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("search_date").parquet(table_path(warehouse, PA)))
     return rebuilt

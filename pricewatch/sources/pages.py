@@ -1,10 +1,10 @@
 """Landed search pages: usability, quarantine and the latest usable landing of every page.
 
 A landing is *usable* when its status is 200 and its body is valid JSON with a ``paging``
-object and a ``results`` array. Bodies are parsed once into Spark's VARIANT type
+object and a ``results`` array. Bodies are parsed into Spark's VARIANT type
 (``try_parse_json``), which tells invalid JSON apart from valid JSON of the wrong shape;
 typed fields are then extracted from the variant with declared types, field by field, so one
-odd field nulls only itself. (A body whose objects repeat a key is treated as invalid JSON.)
+odd field nulls only itself. Of a key that an object repeats, the last value counts.
 
 The latest usable landing of a page is chosen with ``max_by`` in an aggregation, which
 combines per task before the shuffle; no window ever holds all landings of a search.
@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricewatch.functions.text import accept_repeated_keys, whole_json
+
 PAGE_KEY = ["search_date", "search_terms", "offset"]
 SEARCH_KEY = ["search_date", "search_terms"]
 
@@ -26,7 +28,7 @@ def parse_landings(pages: DataFrame) -> DataFrame:
     ``no_results`` (checked in that order); landings with another status have a null reason
     and are not usable.
     """
-    parsed = pages.withColumn("_v", F.when(F.col("status") == 200, F.expr("try_parse_json(body)")))
+    parsed = accept_repeated_keys(pages).withColumn("_v", F.when(F.col("status") == 200, whole_json("body")))
     paging_kind = F.expr("schema_of_variant(variant_get(_v, '$.paging'))")
     results_kind = F.expr("schema_of_variant(variant_get(_v, '$.results'))")
     reason = (F.when(F.col("status") != 200, F.lit(None))
@@ -37,6 +39,13 @@ def parse_landings(pages: DataFrame) -> DataFrame:
             .withColumn("usable", (F.col("status") == 200) & F.col("reason").isNull()))
 
 
+def unusable_landings(pages: DataFrame) -> DataFrame:
+    """Every landing that cannot be used, once, with its reason (``status_500`` for a failed fetch)."""
+    reason = F.coalesce("reason", F.concat(F.lit("status_"), F.col("status").cast("string")))
+    return (parse_landings(pages).where(~F.col("usable")).select(*PAGE_KEY, "landed_at", reason.alias("reason"))
+            .dropDuplicates([*PAGE_KEY, "landed_at"]))
+
+
 def bad_page_bodies(pages: DataFrame) -> DataFrame:
     """Quarantine report: status-200 landings whose body is unusable, one row per landing."""
     return (parse_landings(pages).where(F.col("reason").isNotNull())
@@ -63,7 +72,7 @@ def latest_landing(landings: DataFrame) -> DataFrame:
 
 def with_paging(page: DataFrame) -> DataFrame:
     """Add the site, query and paging fields of each page's body."""
-    return page.withColumn("_v", F.expr("try_parse_json(body)")).select(
+    return accept_repeated_keys(page).withColumn("_v", F.expr("try_parse_json(body)")).select(
         *PAGE_KEY, "landed_at", "body",
         F.expr("try_variant_get(_v, '$.site_id', 'string')").alias("site_id"),
         F.expr("try_variant_get(_v, '$.query', 'string')").alias("query"),
