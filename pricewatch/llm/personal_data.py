@@ -23,6 +23,8 @@ TRAINING_DOCS = 400
 # Marginal probability from which a token is reported.
 MIN_PROBABILITY = 0.9
 _STEPS, _RATE, _DECAY, _PASSES = 600, 3.0, 1e-4, 8
+# Weight that a repeated token keeps its label, from which training starts.
+_CONSISTENCY = 2.0
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _DOTTED, _CARD = re.compile(r"[0-9]+(?:\.[0-9]+)*"), re.compile(r"[0-9](?:[ -]?[0-9])+")
@@ -137,7 +139,7 @@ def train(texts: list[str]) -> Field:
     before[graph.chain[:, 1]], after[graph.chain[:, 0]] = truth[graph.chain[:, 0]], truth[graph.chain[:, 1]]
     np.add.at(alike, graph.skip[:, 0], truth[graph.skip[:, 1]])
     np.add.at(alike, graph.skip[:, 1], truth[graph.skip[:, 0]])
-    field = Field(np.zeros((len(_features("0")), k)), np.zeros((k, k)), np.eye(k))
+    field = Field(np.zeros((len(_features("0")), k)), np.zeros((k, k)), _CONSISTENCY * np.eye(k))
     if not len(labels):
         return field
     for _ in range(_STEPS):
