@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricewatch import schemas
 from pricewatch.operators import bars as bars_ops
-from pricewatch.operators import cleaning, contracts, flatten, history, storage, summary
+from pricewatch.operators import cleaning, contracts, flatten, history, offers, storage, summary
 from pricewatch.plans import daily
 from pricewatch.session import checkpoint_dir
 from pricewatch.sources import pages as page_src
@@ -98,6 +98,11 @@ def price_outliers_job(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.price_outliers(_listings(spark, folder), _watchlist(spark, folder))
 
 
+def listing_price_band_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The price band applied per watchlist entry and day, with the rows in and out."""
+    return cleaning.price_band_report(_listings(spark, folder), _watchlist(spark, folder))
+
+
 def repeated_listing_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     """Listing ids appearing in several rows of one search day of the archive."""
     return history.repeated_listing_rows(_listings(spark, folder))
@@ -183,6 +188,20 @@ def largest_daily_price_drops_job(spark: SparkSession, folder: str) -> DataFrame
     return summary.largest_daily_price_drops(price_change_daily_job(spark, folder))
 
 
+def _listing_history(spark: SparkSession, folder: str) -> DataFrame:
+    return daily.listing_history(_listings(spark, folder), _pages(spark, folder), _watchlist(spark, folder))
+
+
+def category_price_index_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Chained daily price index per product category, over listings seen on both days."""
+    return offers.category_price_index(_listing_history(spark, folder))
+
+
+def record_low_offers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Offers priced below everything seen before in their search."""
+    return offers.record_low_offers(_listing_history(spark, folder), _stored(spark, folder))
+
+
 # --------------------------------------------------------------------------------------------
 # Stored summary history
 
@@ -350,6 +369,13 @@ def daily_price_history_run_job(spark: SparkSession, folder: str, warehouse: str
     return _pa(spark, warehouse)
 
 
+def daily_load_report_job(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """The daily run and a retry of it, with what each load of the two did."""
+    warehouse = warehouse or new_warehouse(spark, "load-report")
+    _open_history(spark, folder, warehouse)
+    return daily.daily_load_report(spark, _pages(spark, folder), _watchlist(spark, folder), warehouse)
+
+
 # --------------------------------------------------------------------------------------------
 # Daily bars
 
@@ -374,6 +400,11 @@ def daily_bars_load_job(spark: SparkSession, folder: str, warehouse: str | None
     return spark.read.schema(schemas.DAILY_BARS).parquet(path)
 
 
+def adjusted_daily_returns_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily returns from adjusted closes, never mixing two fetches."""
+    return bars_ops.adjusted_daily_returns(bars_ops.bar_versions(_series(spark, folder)))
+
+
 def bar_key_violations_job(spark: SparkSession, folder: str) -> DataFrame:
     """Symbol dates that arrive in several fetches, and with how many value tuples."""
     return bars_ops.bar_key_violations(bars_ops.bar_versions(_series(spark, folder)))
@@ -416,6 +447,15 @@ def incremental_price_history_stream_job(spark: SparkSession, folder: str, wareh
     return _pa(spark, warehouse)
 
 
+def stream_price_history_ordering_job(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """The incremental history started from nothing; the listings it stored, whatever the landings' order."""
+    warehouse = warehouse or new_warehouse(spark, "listing-stream")
+    landings = streams.stream_table(spark, folder, schemas.SEARCH_PAGES, "search_pages.parquet")
+    streams.incremental_price_history(spark, landings, _watchlist(spark, folder), warehouse)
+    return storage.read_history(spark, daily.table_path(warehouse, daily.PF), schemas.PRODUCTS_FILTERED).select(
+        *schemas.PRODUCTS_FILTERED_COLUMNS)
+
+
 def stream_daily_bars_upsert_job(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Bars upserted from a stream of payloads, newest fetch winning."""
     warehouse = warehouse or new_warehouse(spark, "bars-stream")

@@ -113,3 +113,20 @@ def bar_key_violations(versions: DataFrame) -> DataFrame:
             .agg(F.countDistinct("fetched_at").alias("fetches"),
                  F.countDistinct(F.struct(*BAR_FIELDS)).alias("variants"))
             .where(F.col("fetches") > 1))
+
+
+def adjusted_daily_returns(versions: DataFrame) -> DataFrame:
+    """Daily return in percent of each symbol, from adjusted closes of one and the same fetch.
+
+    Adjusted closes are restated between fetches, so a bar is compared with the bar before it in its
+    own fetch; the newest fetch that has both counts. Bars without an adjusted close are passed over.
+    The window runs within one payload.
+    """
+    fetch = Window.partitionBy("symbol", "fetched_at").orderBy("bar_date")
+    closes = versions.where(F.col("adj_close").isNotNull()).select("symbol", "fetched_at", "bar_date", "adj_close")
+    pairs = closes.select("*", F.lag("bar_date").over(fetch).alias("prev_date"), F.lag("adj_close").over(fetch).alias("prev_adj_close"))
+    newest = (pairs.where(F.col("prev_date").isNotNull()).groupBy("symbol", "bar_date")
+              .agg(F.max(F.struct("fetched_at", "prev_date", "adj_close", "prev_adj_close")).alias("pair"))
+              .select("symbol", "bar_date", "pair.*"))
+    now, before = F.col("adj_close"), F.col("prev_adj_close")
+    return newest.withColumn("return_pct", F.when(before != 0, 100 * (now - before) / before))

@@ -151,6 +151,27 @@ def price_outliers(listings: DataFrame, watchlist: DataFrame,
                     F.col("band_lower").alias("lower"), F.col("band_upper").alias("upper")))
 
 
+def price_band_report(listings: DataFrame, watchlist: DataFrame,
+                      threshold: float = FREE_SHIPPING_THRESHOLD, k: float = BAND_WIDTH) -> DataFrame:
+    """The price band applied per watchlist entry and day, with the rows it let through and dropped.
+
+    Only rows that reach the band count. An entry listed twice is reported twice.
+    """
+    staged = staged_listings(listings, watchlist, threshold, k)
+    price, rule = F.col("price"), F.col("dropped_by")
+    bands = staged.where(rule.isNull() | (rule == "outliers")).groupBy("search_terms", "entry_id", "search_date").agg(
+        F.count(F.lit(1)).alias("rows_in"), F.count("price").alias("prices"),
+        *[F.max(name).alias(name) for name in ("band_median", "band_std", "band_lower", "band_upper")],
+        F.count_if(price < F.col("band_lower")).alias("rows_below"),
+        F.count_if(price > F.col("band_upper")).alias("rows_above"),
+        F.count_if(rule.isNull()).alias("rows_out"))
+    entries = watchlist_entries(watchlist).drop("exclusion")
+    return (bands.join(entries, ["search_terms", "entry_id"])
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+            .select("search_date", *ENTRY_COLUMNS, "rows_in", "prices", "band_median", "band_std",
+                    F.col("band_lower").alias("lower"), F.col("band_upper").alias("upper"), "rows_below", "rows_above", "rows_out"))
+
+
 def keyword_hit_counts(listings: DataFrame, watchlist: DataFrame) -> DataFrame:
     """How many new-condition listings of a search each of its exclusion keywords matches.
 

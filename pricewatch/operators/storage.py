@@ -25,12 +25,16 @@ MAX_RECORDS_PER_FILE = 1_000_000
 
 @dataclass
 class LoadReport:
-    """What a guarded load did: ``loaded`` False means the whole batch was skipped."""
+    """What a guarded load did: ``loaded`` False means the whole batch was skipped.
+
+    ``rows`` were appended out of the ``offered`` ones; ``skipped_keys`` of the batch were stored before.
+    """
 
     table: str
     loaded: bool
     rows: int
     skipped_keys: int = 0
+    offered: int = 0
 
 
 def read_history(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -76,16 +80,17 @@ def guarded_append(spark: SparkSession, batch: DataFrame, path: str, schema,
     """Append ``batch`` to the table at ``path`` at most once per key.
 
     ``all_or_nothing`` (the default) appends nothing when any batch key is already stored and
-    reports the batch as skipped, without raising. ``new_keys`` appends only the rows whose
+    reports the batch as skipped, without raising; an empty batch counts as loaded. ``new_keys`` appends only the rows whose
     key is not stored yet. A table that does not exist yet counts as empty.
     """
     key = list(key)
     batch = materialize(batch)
+    offered = batch.count()
     keys = stored_keys(spark, path, schema, key, days_in(batch))
     if mode == "all_or_nothing":
         clash = batch.select(*key).distinct().join(keys, key, "left_semi")
         if not clash.isEmpty():
-            return LoadReport(path, False, 0, clash.count())
+            return LoadReport(path, False, 0, clash.count(), offered)
         to_load, skipped = batch, 0
     elif mode == "new_keys":
         to_load = batch.join(keys, key, "left_anti")
@@ -95,7 +100,7 @@ def guarded_append(spark: SparkSession, batch: DataFrame, path: str, schema,
     rows = to_load.count()
     if rows:
         write_partitioned(to_load.select(*[f.name for f in schema.fields]), path, "append", cluster)
-    return LoadReport(path, rows > 0, rows, skipped)
+    return LoadReport(path, rows > 0 or not skipped, rows, skipped, offered)
 
 
 def composite_key_append(spark: SparkSession, batch: DataFrame, path: str, schema,

@@ -141,6 +141,24 @@ def daily_price_history_run(spark: SparkSession, pages: DataFrame, watchlist: Da
     return report
 
 
+def daily_load_report(spark: SparkSession, pages: DataFrame, watchlist: DataFrame, warehouse: str,
+                      threshold: float = FREE_SHIPPING_THRESHOLD) -> DataFrame:
+    """Run the daily job and then once more, as a retry would, and report every load of both runs.
+
+    The report has one row per run and table and is stored as ``retry_report`` in the warehouse.
+    """
+    rows = []
+    for run in (1, 2):
+        loads = daily_price_history_run(spark, pages, watchlist, warehouse, threshold).loads
+        for name, schema in ((PF, schemas.PRODUCTS_FILTERED), (PA, schemas.PRICE_ANALYSIS)):
+            load, after = loads[name], read_history(spark, table_path(warehouse, name), schema).count()
+            rows.append((run, name, "loaded" if load.loaded else "skipped", load.offered, load.rows, load.skipped_keys, after))
+    path, columns = table_path(warehouse, "retry_report"), ("run int, table_name string, outcome string, rows_offered long, "
+                                                            "rows_loaded long, days_stored long, rows_after long")
+    spark.createDataFrame(rows, columns).coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.schema(columns).parquet(path)
+
+
 def load_price_analysis(spark: SparkSession, warehouse: str, days: list, report: RunReport) -> None:
     """Summary task: summarise the stored listings of ``days`` and append them, guarded by day."""
     summary = materialize(summarize_stored_days(spark, warehouse, days))
@@ -193,12 +211,17 @@ def daily_catchup_backfill(spark: SparkSession, listings: DataFrame, watchlist:
     return outcome
 
 
+def listing_history(listings: DataFrame, pages: DataFrame, watchlist: DataFrame,
+                    threshold: float = FREE_SHIPPING_THRESHOLD) -> DataFrame:
+    """Cleaned listings of both sources, archived and landed."""
+    landed = clean_listings(flatten_pages(latest_usable_pages(pages)), watchlist, threshold)
+    return clean_listings(listings, watchlist, threshold).unionByName(landed)
+
+
 def rebuilt_summary(listings: DataFrame, pages: DataFrame, watchlist: DataFrame,
                     threshold: float = FREE_SHIPPING_THRESHOLD) -> DataFrame:
     """Daily summaries of both listing sources, archived and landed."""
-    archive = clean_listings(listings, watchlist, threshold)
-    landed = clean_listings(flatten_pages(latest_usable_pages(pages)), watchlist, threshold)
-    return price_summary(archive.unionByName(landed))
+    return price_summary(listing_history(listings, pages, watchlist, threshold))
 
 
 def full_history_rebuild(spark: SparkSession, listings: DataFrame, pages: DataFrame, watchlist: DataFrame,
