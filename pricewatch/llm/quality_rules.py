@@ -20,10 +20,14 @@ MAX_REPEATED, MAX_LOST = 0.5, 0.3
 MARKS, MAX_MARKS = r"[#*$%&|<>!?~^=_{}\[\]\\]", 0.08
 # A line with three or more separators between short labels is a menu or a breadcrumb trail.
 NAVIGATION = r"^\s*([^|»›·•>\n]{1,40}\s[|»›·•>]+\s*){3,}"
-# Phrases of notices that surround a text.
-BOILERPLATE = (r"(?i)\b(all rights reserved|terms (of use|of service|and conditions)|privacy policy|cookie (policy|settings)"
-               r"|accept (all )?cookies|we use cookies|enable javascript|licensed under|general public license"
-               r"|click here|read more|sign (in|up)|log ?in|subscribe (now|to our)|share (this|on)|skip to content)\b")
+# Phrases of notices that surround a text, and of buttons, whose wording prose uses too. A line fails
+# when they make up more than the given share of its words, so a long line may mention them.
+NOTICES, MAX_NOTICES = (r"(?i)\b(all rights reserved|terms (of use|of service|and conditions)|privacy policy|cookie (policy|settings)"
+                        r"|accept (all )?cookies|we use cookies|enable javascript|licensed under|general public license"
+                        r"|subscribe (now|to our)|skip to content)\b"), 0.2
+BUTTONS, MAX_BUTTONS = r"(?i)\b(click here|read more|sign (in|up)|log ?in|share (this|on))\b", 0.5
+# A word of a line; a long run of letters counts as several, as some scripts have no spaces.
+_WORD = r"[\p{L}\p{N}]{1,12}"
 
 
 def _count(text: Column, inside: str) -> Column:
@@ -31,10 +35,16 @@ def _count(text: Column, inside: str) -> Column:
     return F.length(F.regexp_replace(text, "[^" + inside[1:] + "+", ""))
 
 
+def _mostly(line: Column, phrases: str, share: float) -> Column:
+    """True when more than ``share`` of a line's words lies in ``phrases``."""
+    n_words = lambda part: F.regexp_count(part, F.lit(_WORD))
+    return line.rlike(phrases) & (n_words(F.regexp_replace(line, phrases, " ")) < (1 - share) * n_words(line))
+
+
 def line_fails(line: Column) -> Column:
-    """True for a line that is mostly marks, navigation, or a boilerplate notice."""
+    """True for a line that is mostly marks, navigation, or boilerplate."""
     marks = _count(line, MARKS)
-    return ((marks >= 3) & (marks > MAX_MARKS * F.length(line))) | line.rlike(NAVIGATION) | line.rlike(BOILERPLATE)
+    return ((marks >= 3) & (marks > MAX_MARKS * F.length(line))) | line.rlike(NAVIGATION) | _mostly(line, NOTICES, MAX_NOTICES) | _mostly(line, BUTTONS, MAX_BUTTONS)
 
 
 def _repeated_windows(placed: Column) -> Column:

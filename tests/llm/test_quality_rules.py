@@ -45,5 +45,19 @@ def test_lines(spark, extra, cleaned, kept):
     assert [r.text for r in keep_good_documents(docs).collect()] == [cleaned] * kept
 
 
+PHRASES = ["all rights reserved", "terms of use", "privacy policy", "cookie settings", "accept cookies", "we use cookies", "enable javascript", "licensed under",
+           "general public license", "click here", "read more", "sign up", "log in", "subscribe now", "share this", "share on", "skip to content"]
+
+
+def test_phrases_in_prose_stay_and_notices_go(spark):
+    """Each phrase within a one-line document, within a long paragraph, and as a line of its own."""
+    inside = [PROSE.replace("\n", " ") + f" They {p} view. " + " ".join(words(9, 20, 5000)) for p in PHRASES]
+    inside += [PROSE + "\n" + " ".join(words(8, 30, 5000)) + f" they {p} view." for p in PHRASES]
+    alone = [PROSE + f"\n  {p.capitalize()}..." for p in PHRASES] + [PROSE + "\nShare on Here Share on There", PROSE + "\n(c) Some Company. All rights reserved."]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in enumerate(inside + alone)], DOCS)
+    got = {r.doc_id: r.text for r in keep_good_documents(docs).collect()}
+    assert got == dict(enumerate(inside + [PROSE] * len(alone)))
+
+
 def test_empty_table(spark):
     assert keep_good_documents(spark.createDataFrame([], DOCS)).count() == 0
