@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewatch.functions.lineage import materialize
+from pricewatch.functions.lineage import materialize, number_rows
 from pricewatch.llm.decontamination import remove_overlap
 from pricewatch.llm.quality_rules import keep_good_documents
 from pricewatch.llm.queries import source_targets
@@ -47,9 +47,12 @@ def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Balance the sources: documents of the mix with their number of ``copies``."""
-    sizes = materialize(docs.select("doc_id", "source", F.size(split_words(F.col("text"))).cast("long").alias("size")))
-    mix = mix_sources(sizes, source_targets(sizes), F.col("size")).where("copies > 0").select("doc_id", "copies")
-    return docs.join(mix, "doc_id")
+    rows = number_rows(docs, "_row")
+    # Ids may be missing or repeated; with a hash of the text the same texts are chosen in every run.
+    place = F.struct("doc_id", F.xxhash64("text").alias("text")).alias("place")
+    sizes = materialize(rows.select("_row", place, "source", F.size(split_words(F.col("text"))).cast("long").alias("size")))
+    mix = mix_sources(sizes, source_targets(sizes), F.col("size"), "place", row="_row").where("copies > 0").select("_row", "copies")
+    return rows.join(mix, "_row").drop("_row")
 
 
 STAGES = [

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricewatch.session import checkpoint_dir
 
@@ -30,3 +31,11 @@ def materialize(df: DataFrame) -> DataFrame:
     finally:
         spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def number_rows(df: DataFrame, name: str) -> DataFrame:
+    """``df``, stored with a column ``name`` that tells all rows apart, repeated ones included.
+
+    The numbers depend on how the rows were partitioned; they are for joins, not for results.
+    """
+    return materialize(df.withColumn(name, F.monotonically_increasing_id()))

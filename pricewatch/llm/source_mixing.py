@@ -84,17 +84,19 @@ def balance(counts: DataFrame, targets: DataFrame, max_copies: int = MAX_COPIES)
 
 
 def mix_sources(docs: DataFrame, targets: DataFrame, size: Column, doc_id: str = "doc_id", source: str = "source",
-                max_copies: int = MAX_COPIES) -> DataFrame:
+                max_copies: int = MAX_COPIES, row: str | None = None) -> DataFrame:
     """One row per document: its id, ``source``, ``size``, ``target`` of its source, and ``copies``.
 
     ``size`` is a document's number of tokens and ``targets`` has a source's ``target`` in tokens.
     The copies' tokens add up to about the target, off by at most the largest document or so. A
     document has 0 to ``max_copies`` copies, the same in every run. Documents without tokens and
     documents of a source without a target have none. A null source is a source like any other;
-    repeated rows count one by one. Texts are not shuffled.
+    repeated rows count one by one. Texts are not shuffled. ``row`` may name a column that tells the
+    rows apart; it is then returned too, so that each row finds its own copies.
     """
     # Documents are numbered within source, size and a group by hash, so no task gets a whole source.
-    rows = materialize(docs.select(F.col(doc_id).alias("_id"), F.col(source).alias("source"), F.coalesce(size, F.lit(0)).cast("long").alias("size"))
+    rows = materialize(docs.select(F.col(doc_id).alias("_id"), F.col(source).alias("source"), F.coalesce(size, F.lit(0)).cast("long").alias("size"),
+                                   (F.col(row) if row else F.lit(0)).alias("_row"))
                        .withColumn("_group", F.pmod(F.xxhash64("_id"), F.lit(GROUPS))))
     counts = materialize(rows.where("size > 0").groupBy("source", "size", "_group").agg(F.count("*").alias("n")))
     tilts = balance(counts.groupBy("source", "size").agg(F.sum("n").alias("n")), targets.select("source", F.col("target").cast("double")), max_copies)
@@ -109,11 +111,11 @@ def mix_sources(docs: DataFrame, targets: DataFrame, size: Column, doc_id: str =
     off = tried.groupBy("source", "_offset").agg(F.abs(F.sum(F.col("size") * (upto(F.col("n")) - upto(F.lit(0)))) - F.max("target")).alias("_off"))
     best = off.groupBy(F.col("source").alias("_source")).agg(F.min_by("_offset", F.struct("_off", "_offset")).alias("_offset"))
     placed = placed.join(best, F.col("source").eqNullSafe(F.col("_source"))).select("source", "size", "_group", "_rate", "_before", "_offset")
-    number = F.row_number().over(Window.partitionBy("source", "size", "_group").orderBy("_id"))
+    number = F.row_number().over(Window.partitionBy("source", "size", "_group").orderBy("_id", "_row"))
     numbered = rows.withColumn("_number", number)
     same = F.col("r.source").eqNullSafe(F.col("p.source")) & (F.col("r.size") == F.col("p.size")) & (F.col("r._group") == F.col("p._group"))
     copies = F.least(F.coalesce(upto(F.col("_number")) - upto(F.col("_number") - 1), F.lit(0)), F.lit(max_copies))
-    taken = numbered.alias("r").join(placed.alias("p"), same, "left").select("r._id", "r.source", "r.size", copies.cast("int").alias("copies"))
+    taken = numbered.alias("r").join(placed.alias("p"), same, "left").select("r._id", "r._row", "r.source", "r.size", copies.cast("int").alias("copies"))
     goal = targets.select(F.col("source").alias("_source"), F.col("target").cast("double"))
     return (taken.join(goal, F.col("source").eqNullSafe(F.col("_source")), "left")
-            .select(F.col("_id").alias(doc_id), F.col("source").alias(source), "size", "target", "copies"))
+            .select(F.col("_id").alias(doc_id), F.col("source").alias(source), "size", "target", "copies", *([F.col("_row").alias(row)] if row else [])))
