@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewatch.functions.lineage import materialize
+from pricewatch.functions.lineage import materialize, number_rows
 from pricewatch.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -128,6 +128,15 @@ def near_prints(prints: DataFrame, radius: int = MAX_DISTANCE) -> DataFrame:
             .mapInArrow(_verify(radius), "a bigint, b bigint").distinct())
 
 
+def _smallest_members(prints: DataFrame, member: str, max_distance: int) -> DataFrame:
+    """Each ``fingerprint`` with the ``smallest`` value of ``member`` in its group of near ones."""
+    nodes = connected_components(near_prints(prints.select("fingerprint"), max_distance))
+    groups = (prints.groupBy("fingerprint").agg(F.min(member).alias("_least")).join(nodes, F.col("fingerprint") == F.col("node"), "left")
+              .select("fingerprint", "_least", F.coalesce("component", "fingerprint").alias("_group")))
+    smallest = groups.groupBy("_group").agg(F.min("_least").alias("smallest"))
+    return groups.join(smallest, "_group").select("fingerprint", "smallest")
+
+
 def find_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                          shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """One row per row of ``docs``: its id, ``fingerprint`` (long) and ``component_id``.
@@ -139,17 +148,19 @@ def find_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     many they are. An empty table gives an empty result.
     """
     prints = materialize(docs.select(F.col(doc_id), fingerprint(F.col(text), shingle_words).alias("fingerprint")))
-    nodes = connected_components(near_prints(prints.select("fingerprint"), max_distance))
-    groups = (prints.groupBy("fingerprint").agg(F.min(doc_id).alias("_least")).join(nodes, F.col("fingerprint") == F.col("node"), "left")
-              .select("fingerprint", "_least", F.coalesce("component", "fingerprint").alias("_group")))
-    smallest = groups.groupBy("_group").agg(F.min("_least").alias("component_id"))
-    known = groups.join(smallest, "_group").select("fingerprint", "component_id")
+    known = _smallest_members(prints, doc_id, max_distance).withColumnRenamed("smallest", "component_id")
     return prints.join(known, "fingerprint").select(doc_id, "fingerprint", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                      shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``docs`` with only the smallest id of each group of near-duplicates, and rows without an id."""
-    found = find_near_duplicates(docs, doc_id, text, shingle_words, max_distance)
-    extra = found.where(F.col(doc_id) != F.col("component_id")).select(doc_id).distinct()
-    return docs.join(extra, doc_id, "left_anti")
+    """``docs`` with one row of each group of near-duplicates: the one with the smallest id.
+
+    Rows without an id come last. Among rows that share an id a hash of the text decides, so that
+    the same text stays in every run; of equal rows one stays.
+    """
+    rows = number_rows(docs, "_row")
+    place = F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("text"), F.col("_row").alias("row"))
+    prints = materialize(rows.select(place.alias("place"), fingerprint(F.col(text), shingle_words).alias("fingerprint")))
+    extra = prints.join(_smallest_members(prints, "place", max_distance), "fingerprint").where("place.row != smallest.row")
+    return rows.join(extra.select(F.col("place.row").alias("_row")), "_row", "left_anti").drop("_row")

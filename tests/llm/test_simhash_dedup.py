@@ -7,7 +7,7 @@ import xxhash
 
 from pricewatch.llm.simhash_dedup import find_near_duplicates, keep_one_of_each, near_prints
 
-from .corpus import DOCS, documents
+from .corpus import DOCS, documents, words
 
 
 def simhash(text, span=3):
@@ -68,4 +68,15 @@ def test_odd_tables(spark):
     rows = [(None, "a b c d", "en", "s", 0), (7, "a b c d", "en", "s", 0), (7, "a b c d", "en", "s", 0), (9, "A B C D", None, None, None)]
     docs = spark.createDataFrame(rows, DOCS).withColumnRenamed("lang", "fingerprint")
     assert {(r.doc_id, r.component_id) for r in find_near_duplicates(docs).collect()} == {(None, 7), (7, 7), (9, 7)}
-    assert sorted(r.doc_id or 0 for r in keep_one_of_each(docs).collect()) == [0, 7, 7]
+    assert [r.doc_id for r in keep_one_of_each(docs).collect()] == [7]
+
+
+def test_one_row_of_each_group_stays(spark):
+    """A table that landed twice, and copies without an id."""
+    rows = documents()
+    groups = components({r[0]: simhash(r[1]) for r in rows})
+    alone = " ".join(words(71, 80))
+    more = [(None, alone, "en", "s", 0)] * 3 + [(None, rows[0][1], "en", "s", 0)]
+    kept = keep_one_of_each(spark.createDataFrame(rows + rows + more, DOCS).repartition(5))
+    assert kept.columns == [c.split()[0] for c in DOCS.split(", ")]
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == sorted([(0, alone)] + [(r[0], r[1] or "") for r in rows if groups[r[0]] == r[0]])
