@@ -1,9 +1,9 @@
 """Personal data with a skip-chain conditional random field.
 
 Fixed patterns find data with a known form. The field then labels every token that has a digit or
-an at sign: neighbours in the text share a chain potential, and tokens that repeat or resemble each
-other anywhere in a document share a skip potential. Loopy message passing over both lets a clear
-mention settle a bare one far away, such as a phone number repeated without its prefix.
+an at sign: neighbours in the text share a chain potential, and all mentions of a number or address
+in a document share a skip potential with one common node. A mention of known form settles that
+node, and with it bare mentions any distance away, such as a phone number without its prefix.
 """
 
 from __future__ import annotations
@@ -22,9 +22,13 @@ KINDS = ["email", "ip", "card", "phone"]
 TRAINING_DOCS = 400
 # Marginal probability from which a token is reported.
 MIN_PROBABILITY = 0.9
-_STEPS, _RATE, _DECAY, _PASSES = 600, 3.0, 1e-4, 8
-# Weight that a repeated token keeps its label, from which training starts.
-_CONSISTENCY = 2.0
+_STEPS, _RATE, _DECAY = 600, 3.0, 1e-4
+# Messages of a text have settled when none changes by more; the passes end a text that keeps swinging.
+_SETTLED, _MAX_PASSES = 1e-3, 1000
+# Digits that two mentions of a number have in common, however they are grouped.
+_SHARED_DIGITS = 7
+# Weight from which training starts that a token has the label of what it mentions: 99 of 100 do.
+_CONSISTENCY = 6.0
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _DOTTED, _CARD = re.compile(r"[0-9]+(?:\.[0-9]+)*"), re.compile(r"[0-9](?:[ -]?[0-9])+")
@@ -72,7 +76,10 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 class Graph(NamedTuple):
-    """Candidate tokens of some texts: features, and links as pairs of token numbers."""
+    """Candidate tokens of some texts: features, links of neighbours, and links to shared nodes.
+
+    ``skip`` has pairs of a token and the node of what it mentions; ``shared`` is each node's text.
+    """
 
     text: np.ndarray
     start: np.ndarray
@@ -80,6 +87,7 @@ class Graph(NamedTuple):
     features: np.ndarray
     chain: np.ndarray
     skip: np.ndarray
+    shared: np.ndarray
 
 
 def _features(token: str) -> list[bool]:
@@ -90,28 +98,75 @@ def _features(token: str) -> list[bool]:
             len(parts) == 4 and all(p.isascii() and p.isdigit() and len(p) <= 3 and int(p) <= 255 for p in parts), "=" in token or '"' in token]
 
 
-def _key(token: str) -> str | None:
-    """What resembling tokens have in common: an address without case, or a number's last digits."""
-    digits = _digits(token)
-    return token.strip(_EDGES).lower() if "@" in token else digits[-7:] if len(digits) >= 7 else None
+def _mentions(run: list[tuple[int, str]]) -> Iterator[tuple[str, list[int]]]:
+    """Shared digits in neighbouring tokens: the digits, and the tokens they touch.
+
+    They end with a token, or begin with one and go on in the next, so that numbers meet whether
+    or not they are grouped, and whatever stands before or after them.
+    """
+    digits, ends = "", []
+    for _, token in run:
+        digits += _digits(token)
+        ends.append(len(digits))
+    begins = [0, *ends[:-1]]
+    across = {b for b, e in zip(begins, ends) if e < b + _SHARED_DIGITS <= len(digits)}
+    first = 0
+    for at in sorted(across | {e - _SHARED_DIGITS for e in ends if e >= _SHARED_DIGITS}):
+        while ends[first] <= at:
+            first += 1
+        last = first
+        while last < len(run) and begins[last] < at + _SHARED_DIGITS:
+            last += 1
+        yield digits[at: at + _SHARED_DIGITS], [i for i, _ in run[first:last]]
+
+
+def _shared(runs: list[list[tuple[int, str]]]) -> dict[int, str]:
+    """What each token of a text mentions, if that is mentioned again; the most frequent of several."""
+    found: dict[str, list[list[int]]] = {}
+    for run in runs:
+        if "@" in run[0][1]:
+            found.setdefault(run[0][1].strip(_EDGES).lower(), []).append([run[0][0]])
+        else:
+            for key, tokens in _mentions(run):
+                found.setdefault(key, []).append(tokens)
+    best: dict[int, tuple[int, str]] = {}
+    for key, places in found.items():
+        for i in (i for tokens in places for i in tokens if len(places) > 1):
+            best[i] = max(best.get(i, (0, "")), (len(places), key))
+    return {i: key for i, (_, key) in best.items()}
 
 
 def build_graph(texts: list[str]) -> Graph:
-    rows, chain, skip = [], [], []
+    rows, chain, skip, shared = [], [], [], []
     for number, text in enumerate(texts):
-        last: dict[str, int] = {}
+        runs: list[list[tuple[int, str]]] = []
         for found in _TOKEN.finditer(text):
             here, token = len(rows), found[0]
-            if here and rows[-1][0] == number and found.start() - rows[-1][2] == 1:
+            near = bool(runs) and found.start() - rows[-1][2] == 1
+            if near:
                 chain.append((here - 1, here))
-            if (key := _key(token)) is not None:
-                if key in last:
-                    skip.append((last[key], here))
-                last[key] = here
+            if near and "@" not in token and "@" not in runs[-1][-1][1]:
+                runs[-1].append((here, token))
+            else:
+                runs.append([(here, token)])
             rows.append((number, found.start(), found.end(), _features(token)))
+        nodes: dict[str, int] = {}
+        for i, key in _shared(runs).items():
+            skip.append((i, nodes.setdefault(key, len(shared) + len(nodes))))
+        shared += [number] * len(nodes)
     column = lambda i, kind: np.array([r[i] for r in rows], kind)
     pairs = lambda links: np.array(links, np.int64).reshape(-1, 2)
-    return Graph(column(0, np.int64), column(1, np.int64), column(2, np.int64), column(3, float).reshape(-1, len(_features(""))), pairs(chain), pairs(skip))
+    return Graph(column(0, np.int64), column(1, np.int64), column(2, np.int64), column(3, float).reshape(-1, len(_features(""))), pairs(chain), pairs(skip),
+                 np.array(shared, np.int64))
+
+
+def _known_labels(graph: Graph, known: list[list[tuple[int, int, int]]]) -> tuple[np.ndarray, np.ndarray]:
+    """Labels of the tokens inside known data, and of the shared nodes they mention; 0 for others."""
+    labels, shared = np.zeros(len(graph.text), np.int64), np.zeros(len(graph.shared), np.int64)
+    for i, (text, start, end) in enumerate(zip(graph.text, graph.start, graph.end)):
+        labels[i] = next((kind + 1 for s, kind, e in known[text] if s < end and start < e), 0)
+    np.maximum.at(shared, graph.skip[:, 1], labels[graph.skip[:, 0]])
+    return labels, shared
 
 
 class Field(NamedTuple):
@@ -128,17 +183,15 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 
 def train(texts: list[str]) -> Field:
-    """Fit by pseudo-likelihood; tokens inside known data have its kind, all others none."""
+    """Fit by pseudo-likelihood; tokens inside known data, or that mention it again, have its kind."""
     graph, k = build_graph(texts), len(KINDS) + 1
-    labels = np.zeros(len(graph.text), np.int64)
-    known = [known_spans(text) for text in texts]
-    for i, (text, start, end) in enumerate(zip(graph.text, graph.start, graph.end)):
-        labels[i] = next((kind + 1 for s, kind, e in known[text] if s < end and start < e), 0)
+    labels, shared = _known_labels(graph, [known_spans(text) for text in texts])
+    token, node = graph.skip.T
+    labels[token] = np.where(labels[token] > 0, labels[token], shared[node])
     truth = np.eye(k)[labels]
     before, after, alike = (np.zeros_like(truth) for _ in range(3))
     before[graph.chain[:, 1]], after[graph.chain[:, 0]] = truth[graph.chain[:, 0]], truth[graph.chain[:, 1]]
-    np.add.at(alike, graph.skip[:, 0], truth[graph.skip[:, 1]])
-    np.add.at(alike, graph.skip[:, 1], truth[graph.skip[:, 0]])
+    alike[token] = np.eye(k)[shared[node]]
     field = Field(np.zeros((len(_features("0")), k)), np.zeros((k, k)), _CONSISTENCY * np.eye(k))
     if not len(labels):
         return field
@@ -150,37 +203,48 @@ def train(texts: list[str]) -> Field:
     return field
 
 
-def marginals(graph: Graph, field: Field) -> np.ndarray:
-    """Label probabilities of every token after passing messages along all links, both ways."""
-    base = graph.features @ field.unary
-    source = np.r_[graph.chain[:, 0], graph.chain[:, 1], graph.skip[:, 0], graph.skip[:, 1]]
-    target = np.r_[graph.chain[:, 1], graph.chain[:, 0], graph.skip[:, 1], graph.skip[:, 0]]
+def marginals(graph: Graph, field: Field, labels: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """Label probabilities of every token once the messages along all links have settled.
+
+    Tokens and shared nodes with a known label (not 0) keep it.
+    """
+    n_tokens, k = len(graph.text), len(KINDS) + 1
+    text, fixed = np.r_[graph.text, graph.shared], np.r_[labels, shared]
+    base = np.concatenate([graph.features @ field.unary, np.zeros((len(shared), k))])
+    base[fixed > 0] = -1e9 * (1 - np.eye(k)[fixed[fixed > 0]])  # more than any number of mentions can outvote
+    token, node = graph.skip[:, 0], n_tokens + graph.skip[:, 1]
+    source = np.r_[graph.chain[:, 0], graph.chain[:, 1], token, node]
+    target = np.r_[graph.chain[:, 1], graph.chain[:, 0], node, token]
     n, m = len(graph.chain), len(graph.skip)
     back = np.r_[n + np.arange(n), np.arange(n), 2 * n + m + np.arange(m), 2 * n + np.arange(m)]
-    bonds = np.concatenate([np.broadcast_to(w, (size, *w.shape)) for w, size in ((field.chain, n), (field.chain.T, n), (field.skip, m), (field.skip, m))])
-    messages = np.zeros((len(source), base.shape[1]))
-
-    def belief() -> np.ndarray:
-        total = base.copy()
-        np.add.at(total, target, messages)
-        return total
-
-    for _ in range(_PASSES if len(source) else 0):
-        sent = (belief()[source] - messages[back])[:, :, None] + bonds
+    bonds, bond = np.stack([field.chain, field.chain.T, field.skip]), np.repeat([0, 1, 2], [n, n, 2 * m])
+    messages, total = np.zeros((len(source), k)), base.copy()
+    moving = np.arange(len(source))  # links of the texts that have not settled
+    for _ in range(_MAX_PASSES):
+        if not len(moving):
+            break
+        sent = (total[source[moving]] - messages[back[moving]])[:, :, None] + bonds[bond[moving]]
         top = sent.max(1, keepdims=True)
         new = (np.log(np.exp(sent - top).sum(1, keepdims=True)) + top)[:, 0]
-        messages = 0.5 * messages + 0.5 * (new - new.max(1, keepdims=True))  # damped, so that loops settle
-    return _softmax(belief()) if len(base) else base
+        change = 0.5 * (new - new.max(1, keepdims=True) - messages[moving])  # damped, so that loops settle
+        messages[moving] += change
+        np.add.at(total, target[moving], change)
+        swings = np.zeros(text.max() + 1, bool)
+        swings[text[source[moving]][np.abs(change).max(1) > _SETTLED]] = True
+        moving = moving[swings[text[source[moving]]]]
+    return _softmax(total[:n_tokens]) if n_tokens else total[:0]
 
 
 def _find(texts: list[str], field: Field, min_probability: float) -> list[list[dict]]:
-    spans = [[(s, k, e, True) for s, k, e in known_spans(text)] for text in texts]
+    forms = [known_spans(text) for text in texts]
+    spans = [[(s, k, e, True) for s, k, e in own] for own in forms]
     graph = build_graph(texts)
-    chances = marginals(graph, field)
+    labels, shared = _known_labels(graph, forms)
+    chances = marginals(graph, field, labels, shared)
     best = chances.argmax(1) if len(chances) else np.zeros(0, np.int64)
     joined, previous = {tuple(x) for x in graph.chain.tolist()}, None
     added: list[list] = []
-    for i in np.flatnonzero((best > 0) & (chances.max(1, initial=0) >= min_probability)).tolist():
+    for i in np.flatnonzero((labels == 0) & (best > 0) & (chances.max(1, initial=0) >= min_probability)).tolist():
         text, start, end = int(graph.text[i]), int(graph.start[i]), int(graph.end[i])
         token = texts[text][start:end]
         end -= len(token) - len(token.rstrip(_EDGES))

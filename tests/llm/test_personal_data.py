@@ -7,7 +7,8 @@ import re
 
 from pyspark.sql import functions as F
 
-from pricewatch.llm.personal_data import KINDS, find_personal_data, known_spans, learn_field, train
+from pricewatch.llm.personal_data import KINDS, MIN_PROBABILITY, find_personal_data, known_spans, learn_field, train
+from pricewatch.llm.personal_data import _find as spans_of
 
 from .corpus import DOCS, documents
 
@@ -44,6 +45,26 @@ def test_repeated_number_without_prefix(spark):
     assert got[2] == got[3] == []
 
 
+def found_again(text):
+    """What the field adds, after learning from numbers in groups that are repeated now and then."""
+    lines = [f"call +44 20 {7000 + 13 * i} {1000 + 7 * i} or write u{i}@mail.org from 10.0.{i}.7 in 20{i:02} for ${i}.50, {i} of 1{i:03}"
+             + f" and again 20 {7000 + 13 * i} {1000 + 7 * i} then" * (i % 3 == 0)
+             + " with card 4000 0566 5566 5556 now" * (i % 4 == 0) for i in range(60)]
+    field = train(lines)
+    spans = spans_of([text], field, MIN_PROBABILITY)[0]
+    return [(text[s["start"]:s["end"]], s["kind"]) for s in spans if not s["known"]]
+
+
+def test_repeated_numbers_in_groups():
+    for clear, bare, kind in [("+44 20 7946 0958", "20 7946 0958", "phone"), ("+33 1 23 45 67 89", "1 23 45 67 89", "phone"), ("+44 20 7946 0958", "2079460958", "phone"),
+                              ("4111 1111 1111 1111", "1111 1111 1111", "card")]:
+        assert found_again(f"first {clear} here. " + "and so on " * 50 + f"again {bare} then, 12 of 1999.") == [(bare, kind)]
+
+
+def test_many_mentions_far_from_the_clear_one():
+    assert found_again("call 20 7946 0958 now " * 40 + "or +44 20 7946 0958 then " + "call 20 7946 0958 now " * 40) == [("20 7946 0958", "phone")] * 80
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame(documents(), DOCS)
     field = learn_field(docs)
