@@ -18,8 +18,9 @@ MIN_WORDS = 50
 MAX_REPEATED, MAX_LOST = 0.5, 0.3
 # Marks that prose seldom needs. A line with at least three fails when they exceed this share.
 MARKS, MAX_MARKS = r"[#*$%&|<>!?~^=_{}\[\]\\]", 0.08
-# A line with three or more separators between short labels is a menu or a breadcrumb trail.
-NAVIGATION = r"^\s*([^|»›·•>\n]{1,40}\s[|»›·•>]+\s*){3,}"
+# A line with three or more separators between short labels is a menu or a breadcrumb trail. Three are
+# enough to tell; looking for all of them would recurse once per label.
+NAVIGATION = r"^\s*([^|»›·•>\n]{1,40}\s[|»›·•>]++\s*){3}"
 # Phrases of notices that surround a text, and of buttons, whose wording prose uses too. A line fails
 # when they make up more than the given share of its words, so a long line may mention them.
 NOTICES, MAX_NOTICES = (r"(?i)\b(all rights reserved|terms (of use|of service|and conditions)|privacy policy|cookie (policy|settings)"

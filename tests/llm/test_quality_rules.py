@@ -59,5 +59,15 @@ def test_phrases_in_prose_stay_and_notices_go(spark):
     assert got == dict(enumerate(inside + [PROSE] * len(alone)))
 
 
+@pytest.mark.parametrize("mark", "|»›·•>")
+def test_very_long_menu_lines(spark, mark):
+    """A line of 100,000 labels goes like any menu, whether or not its marks have spaces around them."""
+    lines = [f"word {mark} " * 100_000, f"a {mark}" * 100_000, f"word {mark}\t" + f"{mark} " * 100_000, f"x {mark} y {mark} z" + " " * 100_000 + "end"]
+    docs = spark.createDataFrame([(i, PROSE + "\n" + line, "en", "s", 0) for i, line in enumerate(lines)], DOCS)
+    left = {r.doc_id: r.quality.text for r in apply_quality_rules(docs).collect()}
+    marks_only = PROSE if mark in "|>" else PROSE + "\n" + lines[2]  # these two count as dense punctuation
+    assert left == {0: PROSE, 1: PROSE, 2: marks_only, 3: PROSE + "\n" + lines[3]}
+
+
 def test_empty_table(spark):
     assert keep_good_documents(spark.createDataFrame([], DOCS)).count() == 0
