@@ -9,7 +9,9 @@ node, and with it bare mentions any distance away, such as a phone number withou
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -18,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ["email", "ip", "card", "phone"]
-# Documents with candidates that the field learns from: those with the smallest ids.
-TRAINING_DOCS = 400
+# Documents with candidates that the field learns from, and their bytes of text: those with the smallest ids.
+TRAINING_DOCS, TRAINING_BYTES = 400, 4 << 20
 # Marginal probability from which a token is reported.
 MIN_PROBABILITY = 0.9
 _STEPS, _RATE, _DECAY = 600, 3.0, 1e-4
@@ -33,7 +35,7 @@ _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _DOTTED, _CARD = re.compile(r"[0-9]+(?:\.[0-9]+)*"), re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_TOKEN = re.compile(r"[^ \t-\r]*[0-9@][^ \t-\r]*")
+_TOKEN = re.compile(r"(?<![^ \t-\r])[^ \t-\r0-9@]*+[0-9@][^ \t-\r]*+")  # looks at each word once
 _EDGES = ".,;:!?()[]<>\"'"
 
 
@@ -160,11 +162,25 @@ def build_graph(texts: list[str]) -> Graph:
                  np.array(shared, np.int64))
 
 
+class _Overlaps:
+    """Sorted (start, kind, end) spans, to look up the first one that a stretch of text touches."""
+
+    def __init__(self, spans: list[tuple[int, int, int]]):
+        self.spans, self.reach = spans, list(accumulate((end for _, _, end in spans), max))
+
+    def first(self, start: int, end: int) -> int | None:
+        """Kind of the first span that overlaps the stretch."""
+        at = bisect_right(self.reach, start)
+        return self.spans[at][1] if at < len(self.spans) and self.spans[at][0] < end else None
+
+
 def _known_labels(graph: Graph, known: list[list[tuple[int, int, int]]]) -> tuple[np.ndarray, np.ndarray]:
     """Labels of the tokens inside known data, and of the shared nodes they mention; 0 for others."""
     labels, shared = np.zeros(len(graph.text), np.int64), np.zeros(len(graph.shared), np.int64)
-    for i, (text, start, end) in enumerate(zip(graph.text, graph.start, graph.end)):
-        labels[i] = next((kind + 1 for s, kind, e in known[text] if s < end and start < e), 0)
+    overlaps = [_Overlaps(own) for own in known]
+    for i, (text, start, end) in enumerate(zip(graph.text.tolist(), graph.start.tolist(), graph.end.tolist())):
+        kind = overlaps[text].first(start, end)
+        labels[i] = 0 if kind is None else kind + 1
     np.maximum.at(shared, graph.skip[:, 1], labels[graph.skip[:, 0]])
     return labels, shared
 
@@ -254,19 +270,31 @@ def _find(texts: list[str], field: Field, min_probability: float) -> list[list[d
         else:
             added.append([text, start, int(best[i]) - 1, end])
         previous = i
-    known = [list(own) for own in spans]
+    overlaps = [_Overlaps(own) for own in forms]
     for text, start, kind, end in added:
-        if start < end and not any(s < end and start < e for s, _, e, _ in known[text]):
+        if start < end and overlaps[text].first(start, end) is None:
             spans[text].append((start, kind, end, False))
     return [[{"start": s, "end": e, "kind": KINDS[k], "known": known} for s, k, e, known in sorted(own)] for own in spans]
 
 
-def learn_field(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", max_docs: int = TRAINING_DOCS) -> Field:
-    """Train on the ``max_docs`` documents with candidates that have the smallest ids."""
-    candidates = docs.where(F.col(text).rlike("[0-9@]"))
-    ids = [row[0] for row in candidates.select(doc_id).dropna().orderBy(doc_id).limit(max_docs).collect()]
-    rows = candidates.where(F.col(doc_id).isin(ids)).select(doc_id, text).collect() if ids else []
-    return train([row[1] for row in sorted(rows, key=lambda row: (row[0], row[1]))])
+def learn_field(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", max_docs: int = TRAINING_DOCS, max_bytes: int = TRAINING_BYTES) -> Field:
+    """Train on up to ``max_docs`` whole documents with candidates: those with the smallest ids.
+
+    One that would take the sample beyond ``max_bytes`` is left out, and so are repeated rows and
+    rows without an id.
+    """
+    candidates = (docs.where(F.col(text).rlike("[0-9@]") & F.col(doc_id).isNotNull())
+                  .select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash"), F.octet_length(text).alias("size"), F.col(text).alias("text")))
+    chosen, size = set(), 0
+    for row in candidates.where(F.col("size") <= max_bytes).select("id", "hash", "size").distinct().orderBy("id", "hash").limit(max_docs).collect():
+        if size + row["size"] <= max_bytes:
+            chosen.add((row["id"], row["hash"]))
+            size += row["size"]
+    if not chosen:
+        return train([])
+    ids, hashes = (list({key[i] for key in chosen}) for i in (0, 1))
+    rows = candidates.where(F.col("id").isin(ids) & F.col("hash").isin(hashes)).dropDuplicates(["id", "hash"]).select("id", "hash", "text").collect()
+    return train([row["text"] for row in sorted(rows, key=lambda row: (row["id"], row["hash"])) if (row["id"], row["hash"]) in chosen])
 
 
 def find_personal_data(text: Column, field: Field, min_probability: float = MIN_PROBABILITY) -> Column:

@@ -4,6 +4,7 @@ All addresses, numbers and cards here are made up for the test.
 """
 
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -65,6 +66,23 @@ def test_many_mentions_far_from_the_clear_one():
     assert found_again("call 20 7946 0958 now " * 40 + "or +44 20 7946 0958 then " + "call 20 7946 0958 now " * 40) == [("20 7946 0958", "phone")] * 80
 
 
+def test_long_texts_take_time_in_proportion():
+    """A log of addresses, a text without spaces and a long table of numbers, a megabyte or so each."""
+    field = train(["write u1@mail.org from 10.0.0.7 in 2021", "call +1 (201) 555-1007 now"])
+    log = " ".join(f"u{i}@mail{i % 977}.org from 10.{i % 250}.{i // 250}.7 ok" for i in range(25_000))
+    began = time.monotonic()
+    assert sum(s["known"] for s in spans_of([log], field, MIN_PROBABILITY)[0]) == 50_000
+    for text in ("7" + "漢" * 1_000_000, "1" * 1_000_000, "@" * 1_000_000, "12.5 " * 50_000):
+        assert not any(s["known"] for s in spans_of([text], field, MIN_PROBABILITY)[0])
+    assert time.monotonic() - began < 60
+
+
+def test_training_sample_has_a_bound_in_bytes(spark):
+    docs = [(1, "a@b.org " * 1000, "en", "s", 0), (2, "call 20 7946 0958", "en", "s", 0), (2, "call 20 7946 0958", "en", "s", 0), (None, "x@y.org", "en", "s", 0)]
+    field = learn_field(spark.createDataFrame(docs, DOCS), max_bytes=100)
+    assert all((a == b).all() for a, b in zip(field, train(["call 20 7946 0958"])))
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame(documents(), DOCS)
     field = learn_field(docs)
