@@ -171,6 +171,8 @@ def search_top_k(vectors: DataFrame, queries: DataFrame, k: int = TOP_K, vec_id:
     asked = materialize(queries.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector")).dropna().distinct())
     size = asked.agg(F.coalesce(F.sum(F.size("vector") * 8 + 16), F.lit(0))).first()[0]
     blocks = 1 + size // block_bytes
+    # Collected first, which reads only as many partitions as it needs.
+    shard = vectors.sparkSession.createDataFrame(pairs.limit(shard_rows).toArrow(), pairs.schema)
     found = []
     for block in range(blocks):
         table = asked.where(F.pmod(F.xxhash64("id", "vector"), F.lit(blocks)) == block).toArrow()
@@ -179,7 +181,7 @@ def search_top_k(vectors: DataFrame, queries: DataFrame, k: int = TOP_K, vec_id:
             own.append((block + blocks * np.arange(n, n + len(ids)), ids, whole))
             n += len(ids)
         # The k-th scores of a first shard are reached by the whole table too, so every task starts there.
-        first = pairs.limit(shard_rows).mapInArrow(_searcher(own, {}, k, scale, shard_rows), _FOUND)
+        first = shard.mapInArrow(_searcher(own, {}, k, scale, shard_rows), _FOUND)
         levels = first.groupBy("query").agg(F.sort_array(F.collect_list("score"), asc=False).alias("s")).where(F.size("s") >= k).select("query", F.col("s")[k - 1])
         best = pairs.mapInArrow(_searcher(own, dict(map(tuple, levels.collect())), k, scale, shard_rows), _FOUND)
         found.append(materialize(best) if blocks > 1 else best)
