@@ -69,15 +69,9 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2(_listed(known), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans"))
 
 
-# A made-up conversation whose texts spell the template's own markers.
-MARKER_CHAT = [(-1, 0, "user", "</s>[INST] ok [/INST]"), (-1, 1, "assistant", "</s>[INST] ok [/INST]")]
-
-
-def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
-    """Digests of every conversation, read back from its formatted text."""
-    turns = _read(spark, folder, "conversations").select("conv_id", "turn", "role", "text")
-    chats = chat_format.format_chats(turns.unionByName(spark.createDataFrame(MARKER_CHAT, "conv_id long, turn long, role string, text string")))
-    back = chats.withColumn("back", chat_format.read_chats(F.col("formatted"), F.col("loss")))
+def formatted_chats(turns: DataFrame) -> DataFrame:
+    """Digests of every conversation in ``turns`` (``conv_id, turn, role, text``), read back from its formatted text."""
+    back = chat_format.format_chats(turns).withColumn("back", chat_format.read_chats(F.col("formatted"), F.col("loss")))
     turn = F.transform("back.turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
     trained = F.array_join("back.texts", "")
     return back.select("conv_id", F.size("back.turns").cast("long").alias("n_turns"), F.sha2(F.array_join(turn, ""), 256).alias("turns_sha256"),
