@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewatch.functions.lineage import materialize
-from pricewatch.llm import (chat_format, decontamination, exact_search, personal_data, quality_classifier, quality_rules, secret_scan, simhash_dedup,
+from pricewatch.llm import (chat_format, decontamination, exact_search, personal_data, phrase_mining, quality_classifier, quality_rules, secret_scan, simhash_dedup,
                             source_mixing, substring_dedup, token_counts)
 from pricewatch.llm.spans import SPACE, split_words
 
@@ -131,3 +131,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors with the highest inner product for every fiftieth one, searched for among all others."""
     vectors = _read(spark, folder, "embeddings").select("vec_id", "embedding")
     return exact_search.search_top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of every language."""
+    return phrase_mining.mine_phrases(_read(spark, folder, "documents").select("text", "lang"))

@@ -23,16 +23,17 @@ _WORD_BASE = 0xD6E8FEB86659FD93
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
 
 
-def _byte_table(chosen) -> np.ndarray:
+def byte_table(chosen) -> np.ndarray:
+    """True for the chosen bytes."""
     table = np.zeros(256, bool)
     table[list(chosen)] = True
     return table
 
 
 # Words between white space: everything but space, tab, line feed, \v, \f and carriage return.
-NOT_SPACE = ~_byte_table([0x20, *range(0x09, 0x0E)])
+NOT_SPACE = ~byte_table([0x20, *range(0x09, 0x0E)])
 # Letters, digits and everything beyond ASCII.
-ALPHANUMERIC = _byte_table([*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)])
+ALPHANUMERIC = byte_table([*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 0x20
 

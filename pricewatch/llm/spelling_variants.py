@@ -25,8 +25,8 @@ LETTERS = r"[A-Za-zÀ-ÿ]"
 MIN_LETTERS, MIN_COUNT = 6, 5
 # A variant's form is at least so many times as frequent.
 MIN_RATIO = 5
-# Words in a cell, and the words, chosen by hash, that the cells' borders are drawn from.
-CELL_WORDS, SAMPLE_WORDS = 32_768, 200_000
+# Words in a cell, and about how many words, chosen by hash, the cells' borders are drawn from.
+CELL_WORDS, SAMPLE_WORDS = 8192, 100_000
 _LEAF, _PAIRS = 16, 1 << 19
 _KINDS = 27  # counts of a to z and of all other characters
 
@@ -133,8 +133,9 @@ def _cells(words: DataFrame, cell_words: int, sample_words: int) -> dict[int, tu
     lengths = {r["length"]: r["count"] for r in words.groupBy(F.length("word").alias("length")).count().collect()}
     sample: dict[int, list[str]] = {}
     if max(lengths.values(), default=0) > cell_words:
-        for row in words.select("word").orderBy(F.xxhash64("word"), "word").limit(sample_words).collect():
-            sample.setdefault(len(row[0]), []).append(row[0])
+        one_in = 1 + sum(lengths.values()) // sample_words
+        for word in words.select("word").where(F.pmod(F.xxhash64("word"), F.lit(one_in)) == 0).toArrow()["word"].to_pylist():
+            sample.setdefault(len(word), []).append(word)
     found, first = {}, 0
     for length, count in sorted(lengths.items()):
         chosen = sample.get(length, []) if count > cell_words else []
