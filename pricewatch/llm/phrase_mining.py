@@ -4,7 +4,7 @@ Every word begins one window of the longest phrases' length, padded at the end o
 Only these windows are counted: ROLLUP over their columns adds up the counts of all shorter phrases,
 which are the windows' beginnings, so no text is taken apart once per length.
 
-Most long windows are rare, and rare ones can't be collocations. Passes over the hashes of 2, 3, ...
+Most windows are rare, and rare ones can't be collocations. Passes over the hashes of 1, 2, 3, ...
 words find the windows that may be frequent, in a table of bits that has a fixed greatest size; a
 window is cut before the word that makes it rare. Hashes only decide what is left out for certain:
 whatever is left is counted word by word, so the counts are exact.
@@ -28,7 +28,7 @@ MAX_INSIDE = 80
 TOP = 2000
 SCORE_SCALE = 2_000_000
 # Bytes of text in which a task adds up equal windows, and that stand behind one task's share of bits.
-PIECE_BYTES, SHARE_BYTES = 8 << 20, 32 << 20
+PIECE_BYTES, SHARE_BYTES = 4 << 20, 32 << 20
 # The table of bits has about one for each of these bytes of text, and at most 2 ** MAX_BITS. Larger
 # corpora leave more rare windows in, which costs time but changes no result.
 BYTES_A_BIT, MAX_BITS = 32, 29
@@ -56,31 +56,30 @@ def _test(bits: np.ndarray, windows: np.ndarray, n_bits: int) -> np.ndarray:
 
 
 def _longest(texts: pa.Array, tables: list[np.ndarray], n_bits: int) -> tuple[scan.Words, np.ndarray, np.ndarray, np.ndarray]:
-    """Words, their hashes, words left in their pieces, and the longest window from each that may be frequent.
+    """Words, their hashes, hashes of windows to count next, and the longest window from each word that may be frequent.
 
-    ``tables`` has the bits of windows of 2, 3, ... words; a window needs both of its own shorter ones.
+    ``tables`` has the bits of windows of 1, 2, ... words. A window may be frequent, or is counted next,
+    when both windows that are one word shorter may be.
     """
     words, left = _pieces(texts)
-    hashes, longest = scan.hash_words(words), np.ones(len(left), np.int64)
-    for length, bits in enumerate(tables, 2):
+    hashes, longest = scan.hash_words(words), np.zeros(len(left), np.int8)
+    for length in range(1, len(tables) + 2):
         windows = scan.hash_windows(hashes, length)
         n = len(windows)
-        maybe = np.flatnonzero((left[:n] >= length) & (longest[:n] == length - 1) & (longest[1: n + 1] >= length - 1))
-        longest[maybe[_test(bits, windows[maybe], n_bits)]] = length
-    return words, hashes, left, longest
+        maybe = np.flatnonzero((left[:n] >= length) & (longest[:n] == length - 1) & (np.r_[longest[1:], 0][:n] >= length - 1))
+        if length <= len(tables):
+            longest[maybe[_test(tables[length - 1], windows[maybe], n_bits)]] = length
+    return words, hashes, windows[maybe], longest
 
 
-def _deal(length: int, tables, n_bits: int, n_shares: int):
-    """Texts -> hashed places of their windows of ``length`` words, with counts, by share of the table."""
+def _deal(tables, n_bits: int, n_shares: int):
+    """Texts -> hashed places of windows one word longer than those in ``tables``, with counts, by share of the table."""
     share_bits = n_bits - (n_shares.bit_length() - 1)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in scan.chunks(batch.column(0), PIECE_BYTES):
-                _, hashes, left, longest = _longest(batch.column(0).slice(a, b - a), tables.value, n_bits)
-                windows = scan.hash_windows(hashes, length)
-                n = len(windows)
-                windows = windows[(left[:n] >= length) & (longest[:n] == length - 1) & (longest[1: n + 1] >= length - 1)]
+                windows = _longest(batch.column(0).slice(a, b - a), tables.value, n_bits)[2]
                 places, counts = np.unique((windows >> np.uint64(64 - n_bits)).astype(np.int32), return_counts=True)
                 shares = places >> share_bits
                 begins = np.flatnonzero(np.r_[True, np.diff(shares) != 0])[: len(shares)]
@@ -102,14 +101,14 @@ def _add_up(min_count: int, share_bits: int):
 
 
 def _maybe_frequent(texts: DataFrame, max_words: int, min_count: int):
-    """Broadcast tables of bits for windows of 2 to ``max_words`` words, and the logarithm of their size."""
+    """Broadcast tables of bits for windows of 1 to ``max_words`` words, and the logarithm of their size."""
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     n_bits = min(MAX_BITS, max(16, (size // BYTES_A_BIT).bit_length()))
     n_shares = 1 << min(n_bits - 10, (size // SHARE_BYTES).bit_length())
     share_bits, context = n_bits - (n_shares.bit_length() - 1), texts.sparkSession.sparkContext
     tables = context.broadcast([])
-    for length in range(2, max_words + 1):
-        dealt = texts.select("text").mapInArrow(_deal(length, tables, n_bits, n_shares), "share int, places array<int>, counts array<smallint>")
+    for _ in range(max_words):
+        dealt = texts.select("text").mapInArrow(_deal(tables, n_bits, n_shares), "share int, places array<int>, counts array<smallint>")
         bits = np.zeros((n_shares, (1 << share_bits) // 8), np.uint8)
         for row in dealt.groupBy("share").applyInArrow(_add_up(min_count, share_bits), "share int, bits binary").toArrow().to_pylist():
             bits[row["share"]] = np.frombuffer(row["bits"], np.uint8)
@@ -137,10 +136,10 @@ def _emit(tables, n_bits: int, max_words: int):
                     continue
                 langs = batch.column(1).slice(a, b - a).dictionary_encode()
                 lang = langs.indices.to_numpy()[scan.text_of_words(words)]
-                keys = np.empty(len(hashes), np.uint64)
-                for length in range(1, max_words + 1):
+                keys = np.zeros(len(hashes), np.uint64)  # rare words only count for their language
+                for length in range(1, longest.max() + 1):
                     own = np.flatnonzero(longest == length)
-                    keys[own] = scan.hash_windows(hashes, length)[own] if len(own) else 0
+                    keys[own] = scan.hash_windows(hashes, length)[own]
                 _, first, n = np.unique(scan.mix(keys ^ (lang.astype(np.uint64) + np.uint64(1) << np.uint64(40))), return_index=True, return_counts=True)
                 columns = [_strings(words, first + k, longest[first] > k) for k in range(max_words)]
                 yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(lang[first])), *columns, pa.array(n, pa.int64())],
