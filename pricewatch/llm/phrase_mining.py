@@ -141,6 +141,9 @@ def _emit(tables, n_bits: int, max_words: int):
                     own = np.flatnonzero(longest == length)
                     keys[own] = scan.hash_windows(hashes, length)[own]
                 _, first, n = np.unique(scan.mix(keys ^ (lang.astype(np.uint64) + np.uint64(1) << np.uint64(40))), return_index=True, return_counts=True)
+                # Windows that begin alike go side by side, where the shuffle's compression finds them.
+                order = np.lexsort([np.r_[hashes, np.zeros(k, np.uint64)][first + k] for k in reversed(range(max_words))])
+                first, n = first[order], n[order]
                 columns = [_strings(words, first + k, longest[first] > k) for k in range(max_words)]
                 yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(lang[first])), *columns, pa.array(n, pa.int64())],
                                                  ["lang", *[f"w{k}" for k in range(max_words)], "n"])
@@ -159,7 +162,9 @@ def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", max_w
     tables, n_bits = _maybe_frequent(texts, max_words, min_count)
     columns = [f"w{k}" for k in range(max_words)]
     windows = texts.mapInArrow(_emit(tables, n_bits, max_words), ", ".join(["lang string", *[f"{c} string" for c in columns], "n bigint"]))
-    summed = windows.rollup("lang", *columns).agg(F.sum("n").alias("n"), F.grouping_id().alias("summed"))
+    # Each window is shuffled once; what the rollup adds up is no longer than the list of frequent ones.
+    distinct = windows.groupBy("lang", *columns).agg(F.sum("n").alias("n"))
+    summed = distinct.rollup("lang", *columns).agg(F.sum("n").alias("n"), F.grouping_id().alias("summed"))
     # Rows whose last column is padding repeat what a shorter beginning says.
     n_words = sum((F.col("summed") < 2 ** (max_words - k)).cast("int") for k in range(1, max_words + 1))
     last = F.get(F.array(*columns), F.col("n_words") - 1)
