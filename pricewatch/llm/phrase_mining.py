@@ -27,11 +27,13 @@ MAX_WORDS, MIN_COUNT = 4, 30
 MAX_INSIDE = 80
 TOP = 2000
 SCORE_SCALE = 2_000_000
-# Bytes of text in which a task adds up equal windows, and that stand behind one task's share of bits.
-PIECE_BYTES, SHARE_BYTES = 4 << 20, 32 << 20
+# Bytes of text in which a task adds up equal windows.
+PIECE_BYTES = 4 << 20
 # The table of bits has about one for each of these bytes of text, and at most 2 ** MAX_BITS. Larger
 # corpora leave more rare windows in, which costs time but changes no result.
 BYTES_A_BIT, MAX_BITS = 32, 29
+# The table is added up in 2 ** SHARE_BITS shares.
+SHARE_BITS = 7
 # Phrases of a language are ranked in so many groups first, so that no task ranks them all.
 _GROUPS = 64
 _BREAKS = scan.byte_table(b".,;:!?\n\x0b\x0c\r")
@@ -72,30 +74,48 @@ def _longest(texts: pa.Array, tables: list[np.ndarray], n_bits: int) -> tuple[sc
     return words, hashes, windows[maybe], longest
 
 
-def _deal(tables, n_bits: int, n_shares: int):
+def _deal(tables, n_bits: int, share_bits: int):
     """Texts -> hashed places of windows one word longer than those in ``tables``, with counts, by share of the table."""
-    share_bits = n_bits - (n_shares.bit_length() - 1)
-
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in scan.chunks(batch.column(0), PIECE_BYTES):
                 windows = _longest(batch.column(0).slice(a, b - a), tables.value, n_bits)[2]
                 places, counts = np.unique((windows >> np.uint64(64 - n_bits)).astype(np.int32), return_counts=True)
                 shares = places >> share_bits
-                begins = np.flatnonzero(np.r_[True, np.diff(shares) != 0])[: len(shares)]
-                cuts = pa.array(np.r_[begins, len(shares)], pa.int32()) if len(begins) else pa.array([0], pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(shares[begins], pa.int32()), pa.ListArray.from_arrays(cuts, pa.array(places & ((1 << share_bits) - 1), pa.int32())),
-                     pa.ListArray.from_arrays(cuts, pa.array(np.minimum(counts, 32767), pa.int16()))], ["share", "places", "counts"])
+                cuts = np.flatnonzero(np.diff(shares)) + 1
+                rows = [(int(own[0]) >> share_bits, _packed(np.diff(own & ((1 << share_bits) - 1), prepend=0)), _packed(n))
+                        for own, n in zip(np.split(places, cuts), np.split(counts, cuts)) if len(own)]
+                yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int32(), pa.binary(), pa.binary()))],
+                                                 ["share", "gaps", "counts"])
 
     return deal
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Small numbers, all their lowest bytes first, so that the shuffle's compression removes the rest."""
+    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+
+
 def _add_up(min_count: int, share_bits: int):
-    def add_up(dealt: pa.Table) -> pa.Table:
-        flat = lambda name: dealt[name].combine_chunks().flatten().to_numpy()
-        enough = np.bincount(flat("places"), flat("counts"), minlength=1 << share_bits) >= min(min_count, 32767)
-        return pa.table({"share": dealt["share"][:1].cast(pa.int32()), "bits": pa.array([np.packbits(enough).tobytes()], pa.binary())})
+    """Rows sorted by share -> one row of bits per share; a place counted ``min_count`` times is set."""
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def bits() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([share], pa.int32()), pa.array([np.packbits(total >= min_count).tobytes()], pa.binary())], ["share", "bits"])
+
+        share, total = None, np.zeros(1 << share_bits, np.int64)
+        for batch in batches:
+            for row in batch.to_pylist():
+                if share != row["share"]:
+                    if share is not None:
+                        yield bits()
+                    share, total[:] = row["share"], 0
+                total[np.cumsum(_unpacked(row["gaps"]))] += _unpacked(row["counts"])
+        if share is not None:
+            yield bits()
 
     return add_up
 
@@ -104,13 +124,13 @@ def _maybe_frequent(texts: DataFrame, max_words: int, min_count: int):
     """Broadcast tables of bits for windows of 1 to ``max_words`` words, and the logarithm of their size."""
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     n_bits = min(MAX_BITS, max(16, (size // BYTES_A_BIT).bit_length()))
-    n_shares = 1 << min(n_bits - 10, (size // SHARE_BYTES).bit_length())
-    share_bits, context = n_bits - (n_shares.bit_length() - 1), texts.sparkSession.sparkContext
+    share_bits, context = n_bits - SHARE_BITS, texts.sparkSession.sparkContext
     tables = context.broadcast([])
     for _ in range(max_words):
-        dealt = texts.select("text").mapInArrow(_deal(tables, n_bits, n_shares), "share int, places array<int>, counts array<smallint>")
-        bits = np.zeros((n_shares, (1 << share_bits) // 8), np.uint8)
-        for row in dealt.groupBy("share").applyInArrow(_add_up(min_count, share_bits), "share int, bits binary").toArrow().to_pylist():
+        dealt = texts.select("text").mapInArrow(_deal(tables, n_bits, share_bits), "share int, gaps binary, counts binary")
+        added = dealt.repartition("share").sortWithinPartitions("share").mapInArrow(_add_up(min_count, share_bits), "share int, bits binary")
+        bits = np.zeros((1 << SHARE_BITS, (1 << share_bits) // 8), np.uint8)
+        for row in added.toArrow().to_pylist():
             bits[row["share"]] = np.frombuffer(row["bits"], np.uint8)
         tables = context.broadcast([*tables.value, bits.ravel()])
     return tables, n_bits
@@ -156,7 +176,7 @@ def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", max_w
 
     Returns ``lang, n_words, phrase, n``. The row with 0 words counts all words of a language. A null
     language is ``und``; null texts are empty. Occurrences may overlap but don't cross ``.,;:!?`` or line
-    ends; A-Z are lower-cased. Equal windows of about 8 MB of text are recognised by 64-bit hashes.
+    ends; A-Z are lower-cased. Equal windows of about 4 MB of text are recognised by 64-bit hashes.
     """
     texts = docs.select(F.col(text).alias("text"), F.coalesce(F.col(lang), F.lit("und")).alias("lang"))
     tables, n_bits = _maybe_frequent(texts, max_words, min_count)
