@@ -1,7 +1,7 @@
 """Secret scanning with character Markov models, with Spark's own functions only.
 
 Fixed patterns catch keys with a known form. What else looks like a key is told from ordinary
-identifiers by two character models, one of random strings and one of ordinary ones: the sum of
+identifiers by two character models, one of random strings and one of ordinary ones: the mean of
 their log-likelihood ratios over a token's character pairs decides. Both are trained from labelled
 samples by counting pairs, which needs one aggregation however large the samples are.
 """
@@ -9,11 +9,12 @@ samples by counting pairs, which needs one aggregation however large the samples
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewatch.llm.spans import computed_once, find_spans, replace_spans
+from pricewatch.llm.spans import apart_from, computed_once, find_spans, joined_spans, replace_spans
 
 # Known forms: kind, pattern, group that holds the secret, and its least length.
 PATTERNS = [
@@ -22,10 +23,18 @@ PATTERNS = [
     ("hex", r"[0-9a-f]{16,}+", 0, 16),
 ]
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-# Tokens that the models judge, and the ratio (natural logarithm) from which one is a secret.
-TOKEN, MIN_RATIO = r"[A-Za-z0-9+/_=-]{16,}+", 12.0
-# Count given to every pair in advance, so that unseen pairs stay possible.
-_SMOOTHING = 0.5
+# Tokens that the models judge, and the mean ratio (natural logarithm) from which one is a secret.
+TOKEN, MIN_RATIO = r"[A-Za-z0-9+/_=-]{16,}+", 0.7
+# Pairs after each character that are taken as seen in advance, so that unseen ones stay possible.
+_PRIOR = 100.0
+
+
+def _kind(c: str) -> str:
+    """Lower-case letters, upper-case ones and digits are of a kind; every mark is its own."""
+    return "a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else c
+
+
+_SIZES = Counter(map(_kind, ALPHABET))
 
 
 def known_secrets(text: Column) -> Column:
@@ -38,15 +47,22 @@ def known_secrets(text: Column) -> Column:
     return F.sort_array(F.concat(*spans))
 
 
-def _apart(span: Column, spans: Column) -> Column:
-    return ~F.exists(spans, lambda s: (s["start"] < span["end"]) & (span["start"] < s["end"]))
-
-
 def samples_from(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Labelled samples: secrets of a known form, and long tokens outside them as ordinary strings."""
-    found = docs.select(F.coalesce(text, F.lit("")).alias("text")).select(known_secrets(F.col("text")).alias("known"), find_spans(F.col("text"), r"[A-Za-z0-9+/_=-]{12,}+").alias("tokens"))
-    labelled = F.concat(F.transform("known", lambda s: F.struct(s["value"].alias("value"), F.lit(True).alias("secret"))),
-                        F.transform(F.filter("tokens", lambda s: _apart(s, F.col("known"))), lambda s: F.struct(s["value"].alias("value"), F.lit(False).alias("secret"))))
+    """Labelled samples (``value``, ``secret``): secrets of a known form, and ordinary strings.
+
+    Ordinary are long tokens outside the secrets, and identifiers made of neighbouring words of each
+    document in the ways programmers join them. Null texts have neither.
+    """
+    found = docs.select(F.coalesce(text, F.lit("")).alias("text")).select(
+        known_secrets(F.col("text")).alias("known"), find_spans(F.col("text"), r"[A-Za-z0-9+/_=-]{12,}+").alias("tokens"),
+        F.regexp_extract_all("text", F.lit(r"[A-Za-z]{2,12}(?: [A-Za-z]{2,12}){3}"), F.lit(0)).alias("phrases"), F.xxhash64("text").alias("hash"))
+    phrase = F.get("phrases", F.pmod("hash", F.greatest(F.size("phrases"), F.lit(1))).cast("int"))
+    number = F.pmod("hash", F.lit(100)).cast("string")
+    joined = F.array(*[F.translate(phrase, " ", mark) for mark in "_/-"], F.replace(F.initcap(phrase), F.lit(" ")), F.replace(phrase, F.lit(" ")),
+                     F.upper(F.translate(phrase, " ", "_")), F.concat(F.lit("__"), F.translate(phrase, " ", "_"), F.lit("__")), F.concat(F.translate(phrase, " ", "_"), F.lit("_"), number), F.concat(F.replace(F.initcap(phrase), F.lit(" ")), number))
+    sample = lambda value, secret: F.struct(value.alias("value"), F.lit(secret).alias("secret"))
+    labelled = F.concat(F.transform("known", lambda s: sample(s["value"], True)), F.transform(apart_from(F.col("tokens"), F.col("known")), lambda s: sample(s["value"], False)),
+                        F.transform(F.when(F.size("phrases") > 0, joined).otherwise(F.array().cast("array<string>")), lambda name: sample(name, False)))
     return found.select(F.explode(labelled).alias("s")).select("s.value", "s.secret")
 
 
@@ -56,26 +72,38 @@ def train(samples: DataFrame) -> list[float]:
     Rows with a null are left out. Without samples of both kinds all ratios are 0, and the models
     find nothing.
     """
-    pairs = (samples.dropna(subset=["value", "secret"]).where(F.length("value") > 1)
-             .select("secret", F.explode(F.transform(F.sequence(F.lit(1), F.length("value") - 1), lambda i: F.substring(F.col("value"), i, F.lit(2)))).alias("pair")))
+    letters = samples.dropna(subset=["value", "secret"]).where(F.length("value") > 1).select("secret", F.split("value", "").alias("letters"))
+    pairs = letters.select("secret", F.explode(F.zip_with(F.col("letters"), F.slice("letters", F.lit(2), F.size("letters")), lambda a, b: F.concat(a, b))).alias("pair"))
     counts: dict[bool, dict[str, int]] = {True: {}, False: {}}
     for row in pairs.where(F.col("pair").rlike("^[A-Za-z0-9+/_=-]{2}$")).groupBy("secret", "pair").count().collect():  # at most two tables of ALPHABET squared
         counts[row.secret][row.pair] = row["count"]
     if not counts[True] or not counts[False]:
         return [0.0] * len(ALPHABET) ** 2
 
-    def log_chance(own: dict[str, int], first: str) -> list[float]:
-        row = [own.get(first + second, 0) + _SMOOTHING for second in ALPHABET]
-        return [math.log(x / sum(row)) for x in row]
+    def log_chances(own: dict[str, int]) -> list[float]:
+        """Of each second character after each first one. What is rare is told by the kinds of characters."""
+        kinds = Counter()
+        for pair, n in own.items():
+            kinds[_kind(pair[0]), _kind(pair[1])] += n
+        out = []
+        for first in ALPHABET:
+            after = [kinds[_kind(first), _kind(second)] + 1 for second in ALPHABET]
+            size = [_SIZES[_kind(second)] for second in ALPHABET]
+            total = sum(n / k for n, k in zip(after, size))
+            row = [own.get(first + second, 0) + _PRIOR * n / k / total for second, n, k in zip(ALPHABET, after, size)]
+            out += [math.log(x / sum(row)) for x in row]
+        return out
 
-    return [a - b for first in ALPHABET for a, b in zip(log_chance(counts[True], first), log_chance(counts[False], first))]
+    return [a - b for a, b in zip(log_chances(counts[True]), log_chances(counts[False]))]
 
 
 def ratio(value: Column, model: list[float]) -> Column:
-    """Sum of the pairs' log-likelihood ratios: above 0 a random string is likelier."""
+    """Mean log-likelihood ratio of the pairs in ``value``: above 0 a random string is likelier."""
     table = F.expr("array(" + ",".join(f"{x:.6f}D" for x in model) + ")")
-    at = lambda i: F.instr(F.lit(ALPHABET), F.substring(value, i, F.lit(1))) - 1
-    return F.aggregate(F.sequence(F.lit(1), F.length(value) - 1), F.lit(0.0), lambda total, i: total + F.get(table, at(i) * len(ALPHABET) + at(i + 1)))
+    codes = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(ALPHABET), c) - 1)
+    start = F.struct(F.lit(None).cast("int").alias("last"), F.lit(0.0).alias("sum"))
+    add = lambda done, code: F.struct(code.alias("last"), (done["sum"] + F.coalesce(F.get(table, done["last"] * len(ALPHABET) + code), F.lit(0.0))).alias("sum"))
+    return F.aggregate(codes, start, add, lambda done: done["sum"] / F.greatest(F.length(value) - 1, F.lit(1)))
 
 
 def find_secrets(docs: DataFrame, model: list[float], text: str = "text", min_ratio: float = MIN_RATIO) -> DataFrame:
@@ -86,8 +114,8 @@ def find_secrets(docs: DataFrame, model: list[float], text: str = "text", min_ra
     flagged token overlaps none. A null text has none. An existing ``secrets`` is replaced.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    likely = lambda s: _apart(s, F.col("_known")) & (ratio(s["value"], model) >= min_ratio)
-    flagged = F.transform(F.filter("_tokens", likely), lambda s: F.struct(
+    likely = F.filter(apart_from(F.col("_tokens"), F.col("_known")), lambda s: ratio(s["value"], model) >= min_ratio)
+    flagged = F.transform(likely, lambda s: F.struct(
         s["start"].alias("start"), F.lit(len(PATTERNS)).alias("rank"), s["end"].alias("end"), F.lit("random").alias("kind"), s["value"].alias("value")))
     return (docs.withColumns({"_known": known_secrets(whole), "_tokens": find_spans(whole, TOKEN)})
             .withColumn("secrets", computed_once(F.sort_array(F.concat("_known", flagged)))).drop("_known", "_tokens"))
@@ -95,13 +123,5 @@ def find_secrets(docs: DataFrame, model: list[float], text: str = "text", min_ra
 
 def redact_secrets(docs: DataFrame, model: list[float], text: str = "text", replacement: str = "<secret>") -> DataFrame:
     """``docs`` with every secret replaced; overlapping ones are replaced together."""
-    def join(done: Column, s: Column) -> Column:
-        last = F.get(done, F.size(done) - 1)
-        own = F.struct(s["start"].alias("start"), s["end"].alias("end"))
-        joined = F.struct(last["start"].alias("start"), F.greatest(last["end"], s["end"]).alias("end"))
-        meets = (F.size(done) > 0) & F.coalesce(last["end"] > s["start"], F.lit(False))
-        return F.when(meets, F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(joined))).otherwise(F.concat(done, F.array(own)))
-
-    merged = F.aggregate("secrets", F.array().cast("array<struct<start:int,end:int>>"), join)
-    return (find_secrets(docs, model, text).withColumn("secrets", merged)
+    return (find_secrets(docs, model, text).withColumn("secrets", joined_spans(F.col("secrets")))
             .withColumn(text, replace_spans(F.col(text), F.col("secrets"), replacement)).drop("secrets"))
