@@ -287,7 +287,7 @@ def clustered_history_write_job(spark: SparkSession, folder: str, warehouse: str
     """Write cleaned listings as products_filtered laid out by search; read it back."""
     warehouse = warehouse or new_warehouse(spark, "clustered")
     path = daily.table_path(warehouse, daily.PF)
-    storage.write_partitioned(clean_listings_job(spark, folder), path, "overwrite")
+    storage.write_partitioned(clean_listings_job(spark, folder), path)
     return storage.read_history(spark, path, schemas.PRODUCTS_FILTERED).select(*schemas.PRODUCTS_FILTERED_COLUMNS)
 
 
@@ -355,10 +355,8 @@ def snapshot_archive_write_job(spark: SparkSession, folder: str, warehouse: str
     latest = storage.materialize(page_src.latest_usable_pages(pages))
     flat = flatten.flatten_pages(latest)
     cleaned = cleaning.clean_listings(flat, _watchlist(spark, folder))
-    daily.write_snapshot_stages(latest, flat, cleaned, warehouse)
-    meta = spark.read.parquet(daily.table_path(warehouse, "stages/metadata"))
-    return meta.select("search_date", "search_terms", "site_id", "query", "paging_total", "primary_results",
-                       "paging_offset", "paging_limit")
+    daily.write_snapshot_stages(latest, flat, cleaned, warehouse, storage.days_in(pages))
+    return storage.read_history(spark, daily.table_path(warehouse, "stages/metadata"), schemas.SEARCH_METADATA)
 
 
 def daily_price_history_run_job(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:

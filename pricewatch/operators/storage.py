@@ -1,8 +1,13 @@
 """Table sinks: guarded appends, key-level merges and write layouts on partitioned Parquet.
 
-History tables are Parquet folders partitioned by ``search_date``. A batch has few days: guards
-and merges fetch them first and filter the table by their values, so that other days' folders are
-not read, and reruns and merges rewrite only the days they touch (dynamic partition overwrite).
+Each write is a load: Parquet files in a folder of its own, partitioned by ``search_date``, and then
+one small record under ``_loads`` that names it. Readers and guards follow the records, so a load is
+seen whole or not at all, wherever a write stops, and a retry starts from what was there before. A
+record may also replace days: their older rows no longer count, even when no new ones take their
+place. Folders without a record, and days replaced since, are left for the owner to delete.
+
+A batch has few days: guards and merges fetch them first and filter the table by their values, so
+that other days' folders are not read, and reruns and merges write only the days they touch.
 
 Batches are stored in the shared checkpoint folder before they are written, so a write never
 depends lazily on the table it changes.
@@ -10,13 +15,16 @@ depends lazily on the table it changes.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from pricewatch.functions.lineage import materialize
+from pricewatch.schemas import LOAD_RECORD
 from pricewatch.sources.tables import read_table_or_empty
 
 # Upper bound on rows per written file, so one hot search day never becomes one huge file.
@@ -37,9 +45,28 @@ class LoadReport:
     offered: int = 0
 
 
-def read_history(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a history table written by this module (missing table = empty)."""
-    return read_table_or_empty(spark, path, schema)
+def _records(spark: SparkSession, path: str) -> list:
+    """The loads of a table, oldest first; about one for each run."""
+    return sorted(read_table_or_empty(spark, f"{path}/_loads", LOAD_RECORD).collect(), key=lambda record: record.number)
+
+
+def read_history(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a table written by this module: the finished loads, without days replaced since.
+
+    A missing table is empty.
+    """
+    records = _records(spark, path)
+    valid_from = {day: record.number for record in records for day in record.replaced}
+    replaced = {r.load: [day for day in r.days if valid_from.get(day, 0) > r.number] for r in records}
+    live = [r.load for r in records if len(replaced[r.load]) < len(r.days)]
+    if not live:
+        return spark.createDataFrame([], schema)
+    table = (spark.read.schema(StructType([*schema.fields, StructField("load", StringType())])).option("basePath", path)
+             .parquet(*[f"{path}/load={load}" for load in live]))
+    for load in live:
+        if replaced[load]:
+            table = table.where((F.col("load") != load) | ~F.coalesce(F.col("search_date").isin(replaced[load]), F.lit(False)))
+    return table.select(*schema.fieldNames())
 
 
 def days_in(df: DataFrame, day: str = "search_date") -> list:
@@ -57,9 +84,24 @@ def stored_keys(spark: SparkSession, path: str, schema, key: Sequence[str], days
     return on_days(read_history(spark, path, schema), days).select(*key).distinct()
 
 
-def write_partitioned(df: DataFrame, path: str, mode: str = "append",
-                      cluster: Sequence[str] = ("search_terms",)) -> None:
-    """Write ``df`` partitioned by search_date, rows of one search together and sorted.
+def store_rows(laid_out: DataFrame, path: str) -> str:
+    """Write rows as a new load that no reader sees yet; returns its name for :func:`finish_load`."""
+    load = uuid.uuid4().hex
+    laid_out.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy("search_date").parquet(f"{path}/load={load}")
+    return load
+
+
+def finish_load(spark: SparkSession, path: str, load: str, replaced: Sequence = ()) -> None:
+    """Make a stored load visible, and the older rows of the ``replaced`` days invisible, in one step."""
+    stored = spark.read.schema("search_date date").parquet(f"{path}/load={load}")
+    days = [row[0] for row in stored.distinct().collect()]
+    number = 1 + max((record.number for record in _records(spark, path)), default=0)
+    record = spark.createDataFrame([(number, load, days, list(replaced))], LOAD_RECORD)
+    record.coalesce(1).write.mode("append").parquet(f"{path}/_loads")  # a single file, which appears at once
+
+
+def write_partitioned(df: DataFrame, path: str, replaced: Sequence = (), cluster: Sequence[str] = ("search_terms",)) -> None:
+    """Add ``df`` to the table as one load, in place of the rows of the ``replaced`` days.
 
     Range partitioning on (search_date, *cluster, id) keeps each search's rows in a contiguous
     run of files and splits a very large search day over several tasks instead of one.
@@ -70,8 +112,7 @@ def write_partitioned(df: DataFrame, path: str, mode: str = "append",
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The day leads the order: a partitioned write sorts by it again unless the rows already are.
     laid_out = df.repartitionByRange(parts, *order, *tie).sortWithinPartitions(*order, *tie)
-    (laid_out.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-     .option("partitionOverwriteMode", "dynamic").partitionBy("search_date").parquet(path))
+    finish_load(df.sparkSession, path, store_rows(laid_out, path), replaced)
 
 
 def guarded_append(spark: SparkSession, batch: DataFrame, path: str, schema,
@@ -99,7 +140,7 @@ def guarded_append(spark: SparkSession, batch: DataFrame, path: str, schema,
         raise ValueError(f"unknown mode {mode!r}")
     rows = to_load.count()
     if rows:
-        write_partitioned(to_load.select(*[f.name for f in schema.fields]), path, "append", cluster)
+        write_partitioned(to_load.select(*[f.name for f in schema.fields]), path, cluster=cluster)
     return LoadReport(path, rows > 0 or not skipped, rows, skipped, offered)
 
 
@@ -113,7 +154,7 @@ def composite_key_append(spark: SparkSession, batch: DataFrame, path: str, schem
     to_load = batch.join(keys, key, "left_anti")
     rows = to_load.count()
     if rows:
-        write_partitioned(to_load.select(*[f.name for f in schema.fields]), path, "append")
+        write_partitioned(to_load.select(*[f.name for f in schema.fields]), path)
     return LoadReport(path, rows > 0, rows, left_out.count()), left_out
 
 
@@ -127,10 +168,10 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, schema,
     columns = [f.name for f in schema.fields]
     batch = materialize(batch.select(*columns))
     stored = read_history(spark, path, schema)
-    touched = on_days(stored, days_in(batch))
-    kept = touched.join(batch.select(*key).distinct(), key, "left_anti")
+    days = days_in(batch)
+    kept = on_days(stored, days).join(batch.select(*key).distinct(), key, "left_anti")
     merged = materialize(kept.select(*columns).unionByName(batch))
-    write_partitioned(merged, path, "overwrite")
+    write_partitioned(merged, path, days)
 
 
 def dedupe(spark: SparkSession, path: str, schema) -> int:
@@ -143,21 +184,22 @@ def dedupe(spark: SparkSession, path: str, schema) -> int:
     repeated_days = (stored.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
                      .where(F.col("_copies") > 1)
                      .select("search_date").distinct())
-    touched = on_days(stored, days_in(repeated_days))
+    days = days_in(repeated_days)
+    touched = on_days(stored, days)
     before = touched.count()
     fixed = materialize(touched.distinct())
     after = fixed.count()
     if before != after:
-        write_partitioned(fixed.select(*columns), path, "overwrite")
+        write_partitioned(fixed.select(*columns), path, days)
     return before - after
 
 
 def copy_table(df: DataFrame, path: str) -> None:
-    """Store ``df`` as a fresh history table at ``path`` (used to open a working copy)."""
-    write_partitioned(df, path, "overwrite")
+    """Store ``df`` as a history table at ``path``, in place of what it has on the same days."""
+    write_partitioned(df, path, days_in(df))
 
 
-def write_stage(df: DataFrame, path: str) -> None:
-    """Write one snapshot stage: a rerun of a day replaces only that day's partition."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy("search_date").parquet(path))
+def write_stage(df: DataFrame, path: str, days: Sequence) -> None:
+    """Write one snapshot stage of a run over ``days``: all their older rows go, also of a day now empty."""
+    # Rows of a day go to one task, and adaptive execution divides a large day.
+    finish_load(df.sparkSession, path, store_rows(df.hint("rebalance", "search_date"), path), days)

@@ -11,7 +11,7 @@ actually holds for the batch's days. So a run that stopped between the two loads
 by simply running again, even on a later day: the listings are not appended twice and the
 summary keeps the original search dates.
 
-Warehouse layout (all Parquet, partitioned by search_date)::
+Warehouse layout (read the tables with ``storage.read_history``, which leaves out unfinished loads)::
 
     <warehouse>/products_filtered   cleaned listings
     <warehouse>/price_analysis      daily summaries
@@ -68,8 +68,8 @@ def table_path(warehouse: str, name: str) -> str:
     return f"{warehouse.rstrip('/')}/{name}"
 
 
-def write_snapshot_stages(latest: DataFrame, flat: DataFrame, cleaned: DataFrame, warehouse: str) -> None:
-    """Archive the four stages of every landed search day, replacing only the days present.
+def write_snapshot_stages(latest: DataFrame, flat: DataFrame, cleaned: DataFrame, warehouse: str, days: list) -> None:
+    """Archive the four stages of the landed ``days``, in place of what they had before.
 
     raw: every result of the used pages as its JSON text (unknown fields kept);
     flat: the flat listing rows; metadata: site, query and paging of the first page;
@@ -79,10 +79,10 @@ def write_snapshot_stages(latest: DataFrame, flat: DataFrame, cleaned: DataFrame
                         F.posexplode(F.expr("try_variant_get(try_parse_json(body), '$.results', 'array<variant>')"))
                         .alias("position", "_r")).select(
         "search_date", "search_terms", "offset", "position", F.expr("to_json(_r)").alias("result"))
-    write_stage(raw, table_path(warehouse, "stages/raw"))
-    write_stage(flat, table_path(warehouse, "stages/flat"))
-    write_stage(first_pages(latest), table_path(warehouse, "stages/metadata"))
-    write_stage(cleaned, table_path(warehouse, "stages/cleaned"))
+    write_stage(raw, table_path(warehouse, "stages/raw"), days)
+    write_stage(flat, table_path(warehouse, "stages/flat"), days)
+    write_stage(first_pages(latest), table_path(warehouse, "stages/metadata"), days)
+    write_stage(cleaned, table_path(warehouse, "stages/cleaned"), days)
 
 
 def load_products_filtered(spark: SparkSession, pages: DataFrame, watchlist: DataFrame, warehouse: str,
@@ -103,26 +103,27 @@ def prepare_listings(pages: DataFrame, watchlist: DataFrame, warehouse: str, thr
 
     What is set aside is stored per search day, so a rerun replaces it instead of adding it again.
     """
+    days = days_in(pages)
     quarantine = materialize(unusable_landings(pages))
     report.quarantined_pages = quarantine.count()
-    write_stage(quarantine, table_path(warehouse, "quarantine/pages"))
+    write_stage(quarantine, table_path(warehouse, "quarantine/pages"), days)
 
     latest = materialize(latest_usable_pages(pages))
     flat = flatten_pages(latest)
     cleaned = materialize(clean_listings(flat, watchlist, threshold))
-    write_snapshot_stages(latest, flat, cleaned, warehouse)
+    write_snapshot_stages(latest, flat, cleaned, warehouse, days)
 
     violations = materialize(listing_contract_violations(cleaned))
     report.contract_violations = violations.count()
-    write_stage(violations, table_path(warehouse, "quarantine/products_filtered"))
+    write_stage(violations, table_path(warehouse, "quarantine/products_filtered"), days)
     return cleaned
 
 
-def check_summary(summary: DataFrame, warehouse: str, report: RunReport) -> None:
-    """Store the violations of the price_analysis contract before the summary is loaded."""
+def check_summary(summary: DataFrame, warehouse: str, report: RunReport, days: list) -> None:
+    """Store the violations of the price_analysis contract on ``days`` before their summary is loaded."""
     violations = materialize(summary_contract_violations(summary))
     report.summary_violations = violations.count()
-    write_stage(violations, table_path(warehouse, "quarantine/price_analysis"))
+    write_stage(violations, table_path(warehouse, "quarantine/price_analysis"), days)
 
 
 def summarize_stored_days(spark: SparkSession, warehouse: str, days: list) -> DataFrame:
@@ -162,7 +163,7 @@ def daily_load_report(spark: SparkSession, pages: DataFrame, watchlist: DataFram
 def load_price_analysis(spark: SparkSession, warehouse: str, days: list, report: RunReport) -> None:
     """Summary task: summarise the stored listings of ``days`` and append them, guarded by day."""
     summary = materialize(summarize_stored_days(spark, warehouse, days))
-    check_summary(summary, warehouse, report)
+    check_summary(summary, warehouse, report, days)
     report.loads[PA] = guarded_append(spark, summary, table_path(warehouse, PA), schemas.PRICE_ANALYSIS)
 
 
@@ -176,13 +177,14 @@ def archive_backfill(spark: SparkSession, listings: DataFrame, watchlist: DataFr
     report = RunReport()
     archived = days_in(listings)
     stored = set(days_in(on_days(read_history(spark, table_path(warehouse, PA), schemas.PRICE_ANALYSIS), archived)))
-    new = on_days(listings, [day for day in archived if day not in stored])
+    days = [day for day in archived if day not in stored]
+    new = on_days(listings, days)
     cleaned = materialize(clean_listings(new, watchlist, threshold))
     report.contract_violations = listing_contract_violations(cleaned).count()
     report.loads[PF] = guarded_append(spark, cleaned, table_path(warehouse, PF), schemas.PRODUCTS_FILTERED,
                                       mode="new_keys")
     summary = materialize(price_summary(cleaned))
-    check_summary(summary, warehouse, report)
+    check_summary(summary, warehouse, report, days)
     report.loads[PA] = guarded_append(spark, summary, table_path(warehouse, PA), schemas.PRICE_ANALYSIS, mode="new_keys")
     report.store(spark, warehouse)
     return report
@@ -205,7 +207,7 @@ def daily_catchup_backfill(spark: SparkSession, listings: DataFrame, watchlist:
         if day in stored:
             outcome.append((day.isoformat(), False))
             continue
-        write_partitioned(summary.where(F.col("search_date") == F.lit(day)), path, "append")
+        write_partitioned(summary.where(F.col("search_date") == F.lit(day)), path)
         stored.add(day)
         outcome.append((day.isoformat(), True))
     return outcome
@@ -228,6 +230,6 @@ def full_history_rebuild(spark: SparkSession, listings: DataFrame, pages: DataFr
                          warehouse: str, threshold: float = FREE_SHIPPING_THRESHOLD) -> DataFrame:
     """Rebuild price_analysis from both listing sources, replacing what is stored."""
     rebuilt = materialize(rebuilt_summary(listings, pages, watchlist, threshold))
-    (rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("search_date").parquet(table_path(warehouse, PA)))
+    path = table_path(warehouse, PA)
+    write_partitioned(rebuilt, path, days_in(read_history(spark, path, schemas.PRICE_ANALYSIS)))
     return rebuilt

@@ -177,6 +177,25 @@ LATEST_PAGE = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+SEARCH_METADATA = T.StructType([
+    T.StructField("search_date", T.DateType()),
+    T.StructField("search_terms", T.StringType()),
+    T.StructField("site_id", T.StringType()),
+    T.StructField("query", T.StringType()),
+    T.StructField("paging_total", T.IntegerType()),
+    T.StructField("primary_results", T.IntegerType()),
+    T.StructField("paging_offset", T.IntegerType()),
+    T.StructField("paging_limit", T.IntegerType()),
+])
+
+# One row per finished load of a history table.
+LOAD_RECORD = T.StructType([
+    T.StructField("number", T.IntegerType()),
+    T.StructField("load", T.StringType()),
+    T.StructField("days", T.ArrayType(T.DateType())),
+    T.StructField("replaced", T.ArrayType(T.DateType())),
+])
+
 PAGE_STATUS_COUNTS = T.StructType([
     T.StructField("search_date", T.DateType()),
     T.StructField("status", T.IntegerType()),
