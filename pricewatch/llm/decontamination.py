@@ -8,6 +8,7 @@ hash collision. The documents are neither shuffled nor joined.
 from __future__ import annotations
 
 from collections import defaultdict
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,48 +26,65 @@ _OVERLAP = ("struct<n_words:bigint,n_hit:bigint,items:array<bigint>,"
             "words:array<struct<start:int,end:int>>,spans:array<struct<start:int,end:int>>>")
 
 
-def _item_windows(items: list, window_words: int) -> dict[int, dict[bytes, set[int]]]:
-    """Windows by length: normalised words -> numbers of the items that hold them."""
-    found: dict[int, dict[bytes, set[int]]] = defaultdict(lambda: defaultdict(set))
-    words = scan.find_words(pa.array([row.text for row in items], pa.string()), scan.ALPHANUMERIC, lower=True)
-    data = words.data.tobytes()
-    for row, first, upto in zip(items, words.first[:-1], words.first[1:]):
-        own = [data[s:e] for s, e in zip(words.starts[first:upto], words.ends[first:upto])]
-        length = min(window_words, len(own))
-        for i in range(len(own) - length + 1 if own else 0):
-            found[length][b" ".join(own[i: i + length])].add(row.id)
-    return {length: {words: frozenset(ids) for words, ids in own.items()} for length, own in found.items()}
+class _Items(NamedTuple):
+    """Windows of one length, sorted by hash: the first word of each and its item. ``words`` has all items' words."""
 
+    words: scan.Words
+    hashes: np.ndarray
+    first: np.ndarray
+    item: np.ndarray
 
-def _window_hash(window: bytes, length: int) -> int:
-    words = scan.find_words(pa.array([window.decode()]), scan.ALPHANUMERIC)
-    return int(scan.hash_windows(scan.hash_words(words), length)[0])
+    def holding(self, window: int, own: bytes, length: int) -> set[int]:
+        """Items that have these words, among the windows with this hash."""
+        begin, end = (int(np.searchsorted(self.hashes, np.uint64(window), side)) for side in ("left", "right"))
+        return {int(self.item[k]) for k in range(begin, end) if _joined(self.words, int(self.first[k]), length) == own}
 
 
-def _scanner(items: list, window_words: int):
+def _joined(words: scan.Words, first: int, length: int) -> bytes:
+    return b" ".join(words.data[s:e].tobytes() for s, e in zip(words.starts[first: first + length], words.ends[first: first + length]))
+
+
+def _item_windows(items: pa.Table, window_words: int) -> dict[int, _Items]:
+    """The windows of all items by length, in a few arrays of numbers beside one buffer of text."""
+    words = scan.find_words(items["text"].combine_chunks(), scan.ALPHANUMERIC, lower=True)
+    words = words._replace(starts=words.starts.astype(np.int32), ends=words.ends.astype(np.int32))
+    ids, item, hashes = items["id"].to_numpy(), scan.text_of_words(words), scan.hash_words(words)
+    lengths = np.minimum(np.diff(words.first), window_words)
+    found = {}
+    for length in np.unique(lengths[lengths > 0]).tolist():
+        windows = scan.hash_windows(hashes, length)
+        first = np.flatnonzero((item[: len(windows)] == item[length - 1:]) & (lengths[item[: len(windows)]] == length))
+        # A window that an item repeats counts once.
+        own = np.lexsort((item[first], windows[first]))
+        first = first[own]
+        new = np.r_[True, (np.diff(windows[first]) != 0) | (np.diff(item[first]) != 0)]
+        first = first[new]
+        found[length] = _Items(words, windows[first], first.astype(np.int32), ids[item[first]])
+    return found
+
+
+def _scanner(items: pa.Table, window_words: int):
     """An Arrow function: texts and what earlier blocks found -> overlap with ``items``."""
     by_length = {}
-    for length, windows in _item_windows(items, window_words).items():
-        keys = np.sort(np.array([_window_hash(w, length) for w in windows], np.uint64))
+    for length, own in _item_windows(items, window_words).items():
         maybe = np.zeros(1 << 20, bool)  # a first look that fits the processor's cache
-        maybe[keys & np.uint64(0xFFFFF)] = True
-        by_length[length] = (windows, keys, maybe)
+        maybe[own.hashes & np.uint64(0xFFFFF)] = True
+        by_length[length] = (own, maybe)
 
     def overlap(texts: pa.Array, earlier: pa.Array) -> list[dict]:
         words = scan.find_words(texts, scan.ALPHANUMERIC, lower=True)
         hashes, text_of = scan.hash_words(words), scan.text_of_words(words)
         hit, items_of = np.zeros(len(hashes), bool), defaultdict(set)
-        for length, (windows, keys, maybe) in by_length.items():
+        for length, (known, maybe) in by_length.items():
             rolled = scan.hash_windows(hashes, length)
             at = np.flatnonzero(maybe[rolled & np.uint64(0xFFFFF)])
-            at = at[np.isin(rolled[at], keys)]
+            at = at[known.hashes[np.minimum(np.searchsorted(known.hashes, rolled[at]), len(known.hashes) - 1)] == rolled[at]]
             at = at[text_of[at] == text_of[at + length - 1]]
             found = np.zeros(len(rolled), bool)
             for i in at.tolist():
-                own = b" ".join(words.data[s:e].tobytes() for s, e in zip(words.starts[i: i + length], words.ends[i: i + length]))
-                if own in windows:
+                if holders := known.holding(int(rolled[i]), _joined(words, i, length), length):
                     found[i] = True
-                    items_of[int(text_of[i])] |= windows[own]
+                    items_of[int(text_of[i])] |= holders
             if found.any():
                 hit |= scan.covered_words(found, length, len(hashes))
         out = []
@@ -117,7 +135,7 @@ def find_overlap(docs: DataFrame, benchmark: DataFrame, text: str = "text", item
     blocks = 1 + size // block_bytes
     out = docs.withColumn("overlap", F.lit(None).cast(_OVERLAP))
     for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
+        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
         look = F.arrow_udf(_scanner(rows, window_words), _OVERLAP).asNondeterministic()  # so that filters don't run it again
         if block:
             out = materialize(out)

@@ -4,7 +4,7 @@ A passage is a window of consecutive words. Tasks hash the windows of their docu
 the hashes out to shards, where all windows with the same words meet and the smallest document id
 wins. Before anything is shuffled, each task settles the windows that repeat within its own piece
 of the corpus and sends only the smallest document of each, so a passage that a third of all
-documents share costs one entry per piece rather than one per document.
+documents share costs a shard one entry per piece rather than one per document.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ WINDOW_WORDS = 13
 SHARD_BYTES = 8 << 20
 # Bytes of text in which a task settles repeats before the shuffle.
 PIECE_BYTES = 8 << 20
-_DEALT = "shard int, doc array<bigint>, window array<bigint>, later_doc array<bigint>, later_window array<bigint>"
 
 
 def _later(docs: np.ndarray, windows: np.ndarray) -> np.ndarray:
@@ -41,40 +40,48 @@ def _lists(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values, pa.int64()))
 
 
+def _windows(batches: Iterator[pa.RecordBatch], window_words: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each piece: document and hash of every window, and whether a smaller document of the piece has it too."""
+    for batch in batches:
+        ids = batch.column(0).to_numpy(zero_copy_only=False)
+        for a, b in scan.chunks(batch.column(1), PIECE_BYTES):
+            words = scan.find_words(batch.column(1).slice(a, b - a))
+            text_of = scan.text_of_words(words)
+            windows = scan.hash_windows(scan.hash_words(words), window_words)
+            within = text_of[: len(windows)] == text_of[window_words - 1:] if len(windows) else np.zeros(0, bool)
+            docs, windows = ids[a:b][text_of[: len(windows)][within]], windows[within].view(np.int64)
+            yield docs, windows, _later(docs, windows)
+
+
+def _settled(window_words: int):
+    """Windows that a smaller document of the same piece has too. They are decided and meet no others."""
+    def settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for docs, windows, later in _windows(batches, window_words):
+            yield pa.RecordBatch.from_arrays([pa.array(docs[later], pa.int64()), pa.array(windows[later], pa.int64())], ["doc", "window"])
+
+    return settled
+
+
 def _deal(window_words: int, shards: int):
+    """The other windows, one entry for each document and shard."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for a, b in scan.chunks(batch.column(1), PIECE_BYTES):
-                words = scan.find_words(batch.column(1).slice(a, b - a))
-                text_of = scan.text_of_words(words)
-                windows = scan.hash_windows(scan.hash_words(words), window_words)
-                within = text_of[: len(windows)] == text_of[window_words - 1:] if len(windows) else np.zeros(0, bool)
-                docs, windows = ids[a:b][text_of[: len(windows)][within]], windows[within].view(np.int64)
-                later = _later(docs, windows)
-                shard = windows.view(np.uint64) % np.uint64(shards)
-                order = np.lexsort((docs, later, shard))
-                docs, windows, later, shard = docs[order], windows[order], later[order], shard[order]
-                begins = np.flatnonzero(np.r_[True, np.diff(shard) != 0])[: len(shard)]
-                ends = np.r_[begins[1:], len(shard)][: len(begins)]
-                n_later = np.add.reduceat(later, begins, dtype=np.int64) if len(begins) else begins
-                firsts = ~later
-                cuts, later_cuts = np.r_[0, np.cumsum(ends - begins - n_later)], np.r_[0, np.cumsum(n_later)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(shard[begins], pa.int32()), _lists(docs[firsts], cuts), _lists(windows[firsts], cuts),
-                     _lists(docs[later], later_cuts), _lists(windows[later], later_cuts)],
-                    ["shard", "doc", "window", "later_doc", "later_window"])
+        for docs, windows, later in _windows(batches, window_words):
+            docs, windows = docs[~later], windows[~later]
+            shard = windows.view(np.uint64) % np.uint64(shards)
+            order = np.lexsort((docs, shard))
+            docs, windows, shard = docs[order], windows[order], shard[order]
+            begins = np.flatnonzero(np.r_[True, np.diff(shard) != 0])[: len(shard)]
+            cuts = np.r_[begins, len(shard)]
+            yield pa.RecordBatch.from_arrays([pa.array(shard[begins], pa.int32()), _lists(docs, cuts), _lists(windows, cuts)], ["shard", "doc", "window"])
 
     return deal
 
 
 def _settle(dealt: pa.Table) -> pa.Table:
     """All entries of one shard -> documents and windows that a smaller document has too."""
-    flat = lambda name: dealt[name].combine_chunks().flatten().to_numpy()
-    docs, windows = flat("doc"), flat("window")
+    docs, windows = (dealt[name].combine_chunks().flatten().to_numpy() for name in ("doc", "window"))
     later = _later(docs, windows)
-    docs, windows = np.r_[docs[later], flat("later_doc")], np.r_[windows[later], flat("later_window")]
-    return pa.table({"doc": docs, "window": windows})
+    return pa.table({"doc": docs[later], "window": windows[later]})
 
 
 def _cut(window_words: int):
@@ -121,9 +128,11 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     """
     known = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text")).where("doc is not null")
     size = known.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    dealt = known.mapInArrow(_deal(window_words, 1 + size // shard_bytes), _DEALT)
+    dealt = known.mapInArrow(_deal(window_words, 1 + size // shard_bytes), "shard int, doc array<bigint>, window array<bigint>")
+    # Finding the windows twice costs less than storing those that are settled on the way.
+    settled = known.mapInArrow(_settled(window_words), "doc bigint, window bigint")
     # Written, so that the windows' shuffle is over before the texts' begins.
-    later = materialize(dealt.groupBy("shard").applyInArrow(_settle, "doc bigint, window bigint"))
+    later = materialize(dealt.groupBy("shard").applyInArrow(_settle, "doc bigint, window bigint").unionByName(settled))
     repeated = later.groupBy(F.col("doc").alias("_doc")).agg(F.collect_list("window").alias("_repeated"))
     joined = docs.join(repeated, F.col(doc_id).cast("long") == F.col("_doc"), "left").drop("_doc")
     cut = F.arrow_udf(_cut(window_words), "struct<n_words:bigint,n_removed:bigint,text:string>")
