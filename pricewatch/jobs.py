@@ -23,8 +23,8 @@ from pricewatch.operators import bars as bars_ops
 from pricewatch.operators import cleaning, contracts, flatten, history, offers, storage, summary
 from pricewatch.plans import daily
 from pricewatch.session import checkpoint_dir
+from pricewatch.sources import fetch, tables
 from pricewatch.sources import pages as page_src
-from pricewatch.sources import tables
 from pricewatch.streaming import jobs as streams
 
 
@@ -332,9 +332,7 @@ def union_listing_history_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_requests_job(spark: SparkSession, folder: str) -> DataFrame:
     """The first-page request of every watched search."""
-    from pricewatch.sources.fetch import search_requests
-
-    return search_requests(_watchlist(spark, folder))
+    return fetch.search_requests(_watchlist(spark, folder))
 
 
 def watchlist_validation_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -461,13 +459,32 @@ def stream_daily_bars_upsert_job(spark: SparkSession, folder: str, warehouse: st
     return streams.stream_daily_bars_upsert(spark, payloads, warehouse)
 
 
+# --------------------------------------------------------------------------------------------
+# Fetching, replayed from the landed pages
+
+
 def land_search_pages_job(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Fetch the pages of every watched search and land them (the transport is configurable)."""
-    from pricewatch.sources.fetch import land_search_pages, unreachable_transport
+    """Fetch the pages of every watched search again, as they were answered, and land the answers."""
+    target = daily.table_path(warehouse or new_warehouse(spark, "landing"), "search_pages")
+    pages = _pages(spark, folder)
+    return fetch.land_search_pages(spark, _watchlist(spark, folder), pages, fetch.recorded_answers(pages), target)
+
 
-    warehouse = warehouse or new_warehouse(spark, "landing")
-    return land_search_pages(spark, _watchlist(spark, folder), daily.table_path(warehouse, "search_pages"),
-                             transport=unreachable_transport, run_date=None)
+def recorded_page_fetch_job(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """How often each page of every watched search had to be requested, and what came of it."""
+    target = daily.table_path(warehouse or new_warehouse(spark, "fetch"), "search_pages")
+    pages = _pages(spark, folder)
+    fetched = fetch.fetch_search_pages(_watchlist(spark, folder), pages, fetch.recorded_answers(pages), target)
+    return fetched.select("search_date", "search_terms", "offset", "requests", "status", "results")
+
+
+def daily_run_from_fetch_job(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Every day's whole job, from fetching its pages to both history tables; price_analysis after."""
+    warehouse = warehouse or new_warehouse(spark, "fetch-run")
+    _open_history(spark, folder, warehouse)
+    pages = _pages(spark, folder)
+    daily.daily_run_from_fetch(spark, _watchlist(spark, folder), pages, fetch.recorded_answers(pages), warehouse)
+    return _pa(spark, warehouse)
 
 
 JOBS = {name[: -len("_job")]: fn for name, fn in globals().items() if name.endswith("_job") and callable(fn)}

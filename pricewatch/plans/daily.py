@@ -22,6 +22,7 @@ Warehouse layout (read the tables with ``storage.read_history``, which leaves ou
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,7 @@ from pricewatch.operators.storage import (
     write_stage,
 )
 from pricewatch.operators.summary import price_summary
+from pricewatch.sources.fetch import Answers, fetch_search_pages, last_answers
 from pricewatch.sources.pages import first_pages, latest_usable_pages, unusable_landings
 
 PF = "products_filtered"
@@ -98,9 +100,13 @@ def load_products_filtered(spark: SparkSession, pages: DataFrame, watchlist: Dat
     return cleaned
 
 
-def prepare_listings(pages: DataFrame, watchlist: DataFrame, warehouse: str, threshold: float, report: RunReport) -> DataFrame:
+def prepare_listings(pages: DataFrame, watchlist: DataFrame, warehouse: str, threshold: float, report: RunReport,
+                     unannounced: int | None = None) -> DataFrame:
     """Clean the landed days, archive their stages, and set aside unusable landings and broken rows.
 
+    A first page that doesn't announce its number of primary results counts as announcing ``unannounced``;
+    by default all its results are used.
+
     What is set aside is stored per search day, so a rerun replaces it instead of adding it again.
     """
     days = days_in(pages)
@@ -108,7 +114,8 @@ def prepare_listings(pages: DataFrame, watchlist: DataFrame, warehouse: str, thr
     report.quarantined_pages = quarantine.count()
     write_stage(quarantine, table_path(warehouse, "quarantine/pages"), days)
 
-    latest = materialize(latest_usable_pages(pages))
+    latest = latest_usable_pages(pages)
+    latest = materialize(latest if unannounced is None else latest.fillna(unannounced, ["primary_results"]))
     flat = flatten_pages(latest)
     cleaned = materialize(clean_listings(flat, watchlist, threshold))
     write_snapshot_stages(latest, flat, cleaned, warehouse, days)
@@ -142,6 +149,27 @@ def daily_price_history_run(spark: SparkSession, pages: DataFrame, watchlist: Da
     return report
 
 
+def daily_run_from_fetch(spark: SparkSession, watchlist: DataFrame, days: DataFrame, answers: Answers, warehouse: str,
+                         threshold: float = FREE_SHIPPING_THRESHOLD) -> RunReport:
+    """The whole job of every day in ``days``, from fetching its pages to both history tables.
+
+    Only the last answer to each page counts. A table that has a day already keeps it as it is, so running
+    again changes nothing. Searches whose first page never got a usable answer are listed in
+    ``quarantine/searches``; the others go on without them.
+    """
+    report, target = RunReport(), table_path(warehouse, f"fetched/{uuid.uuid4().hex}")
+    fetched = materialize(fetch_search_pages(watchlist, days, answers, target))
+    write_stage(fetched.where("offset = 0 and results is null"), table_path(warehouse, "quarantine/searches"), days_in(days))
+    pages = last_answers(fetched, spark.read.schema(schemas.SEARCH_PAGES).parquet(target))
+    cleaned = prepare_listings(pages, watchlist, warehouse, threshold, report, unannounced=0)
+    report.loads[PF] = guarded_append(spark, cleaned, table_path(warehouse, PF), schemas.PRODUCTS_FILTERED, mode="new_keys")
+    summary = materialize(price_summary(cleaned))
+    check_summary(summary, warehouse, report, days_in(days))
+    report.loads[PA] = guarded_append(spark, summary, table_path(warehouse, PA), schemas.PRICE_ANALYSIS, mode="new_keys")
+    report.store(spark, warehouse)
+    return report
+
+
 def daily_load_report(spark: SparkSession, pages: DataFrame, watchlist: DataFrame, warehouse: str,
                       threshold: float = FREE_SHIPPING_THRESHOLD) -> DataFrame:
     """Run the daily job and then once more, as a retry would, and report every load of both runs.

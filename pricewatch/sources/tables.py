@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewatch import schemas
+from pricewatch.functions.text import accept_repeated_keys, whole_json
 
 
 def _nan_to_null(c: str) -> Column:
@@ -24,16 +25,19 @@ def read_watchlist(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_watchlist_json(spark: SparkSession, path: str) -> DataFrame:
-    """The hand-edited watchlist as a JSON array file (UTF-8), renamed to the table's columns."""
-    raw = (spark.read.option("multiLine", True).option("encoding", "UTF-8")
-           .schema("searchTerms string, keywords array<string>, category string, name string")
-           .json(path))
-    return raw.select(
-        F.col("searchTerms").alias("search_terms"),
-        "keywords",
-        F.col("category").alias("product_category"),
-        F.col("name").alias("product_name"),
-    )
+    """The hand-edited watchlist, a UTF-8 file with one JSON array of entries, as the watchlist table.
+
+    Entries have ``searchTerms``, ``keywords``, ``category`` and ``name``; one that is missing is null, and
+    other members are ignored. A file that is not a JSON array is refused with a ValueError.
+    """
+    entries = accept_repeated_keys(spark.read.text(path, wholetext=True)).select(whole_json("value").alias("_v"))
+    is_list = F.coalesce(F.expr("schema_of_variant(_v)").startswith("ARRAY"), F.lit(False))
+    if entries.isEmpty() or not entries.where(~is_list).isEmpty():
+        raise ValueError(f"{path} does not hold a JSON array")
+    entry = entries.select(F.explode(F.expr("variant_get(_v, '$', 'array<variant>')")).alias("_e"))
+    member = lambda name, kind="string": F.expr(f"try_variant_get(_e, '$.{name}', '{kind}')")
+    return entry.select(member("searchTerms").alias("search_terms"), member("keywords", "array<string>").alias("keywords"),
+                        member("category").alias("product_category"), member("name").alias("product_name"))
 
 
 def read_listing_snapshots(spark: SparkSession, path: str) -> DataFrame:

@@ -70,3 +70,17 @@ def test_daily_run_twice_appends_once(spark, data_root, warehouse):
     daily.daily_price_history_run(spark, jobs._pages(spark, folder), jobs._watchlist(spark, folder), warehouse)
     assert storage.read_history(spark, f"{warehouse}/price_analysis", schemas.PRICE_ANALYSIS).count() == first
     assert storage.read_history(spark, f"{warehouse}/products_filtered", schemas.PRODUCTS_FILTERED).count() == pf
+
+
+def test_unfinished_loads_stay_invisible(spark, warehouse):
+    path, day, next_day = f"{warehouse}/price_analysis", dt.date(2026, 1, 1), dt.date(2026, 1, 2)
+    read = lambda: sorted((r.search_date, r.search_terms) for r in storage.read_history(spark, path, schemas.PRICE_ANALYSIS).collect())
+    storage.write_partitioned(_summary_rows(spark, day, ["a"]), path)
+    storage.store_rows(_summary_rows(spark, next_day, ["x"]), path)  # stopped before it was finished
+    assert read() == [(day, "a")]
+    retried = storage.guarded_append(spark, _summary_rows(spark, next_day, ["x", "y"]), path, schemas.PRICE_ANALYSIS)
+    assert retried.loaded and read() == [(day, "a"), (next_day, "x"), (next_day, "y")]
+    storage.write_partitioned(_summary_rows(spark, next_day, ["z"]), path, [day, next_day])
+    assert read() == [(next_day, "z")]
+    storage.write_partitioned(_summary_rows(spark, next_day, []), path, [next_day])
+    assert read() == []
