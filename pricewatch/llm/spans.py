@@ -60,13 +60,17 @@ def find_spans(text: Column, pattern: str, value_group: int = 0) -> Column:
     The pieces between matches give the positions: text is split by the same pattern that matched.
     The pattern must not match the empty string.
     """
-    found, values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group))
     kind = "struct<start:int,end:int,value:string>"
-    steps = F.slice(F.arrays_zip(F.split(text, pattern).alias("gap"), found.alias("found"), values.alias("value")), F.lit(1), F.size(found))
     begin = lambda at, x: at + F.length(x["gap"])
     end = lambda at, x: begin(at, x) + F.length(x["found"])
     span = lambda at, x: F.struct(begin(at, x).alias("start"), end(at, x).alias("end"), x["value"].alias("value"))
-    return F.when(F.size(found) > 0, running(steps, F.lit(0), end, span, kind)).otherwise(F.array().cast(f"array<{kind}>"))
+
+    def spans(found: Column) -> Column:
+        values = F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group)) if value_group else found
+        steps = F.slice(F.arrays_zip(F.split(text, pattern).alias("gap"), found.alias("found"), values.alias("value")), F.lit(1), F.size(found))
+        return F.when(F.size(found) > 0, running(steps, F.lit(0), end, span, kind)).otherwise(F.array().cast(f"array<{kind}>"))
+
+    return bound(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), spans)
 
 
 def apart_from(spans: Column, others: Column) -> Column:
