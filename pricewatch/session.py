@@ -42,7 +42,7 @@ def build_session(master: str | None = None, app_name: str = "pricewatch",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for stored intermediate tables: ``spark.checkpoint.dir``.
 
-    Where that is not set, a folder beside the tables in ``spark.sql.warehouse.dir`` is used, which
-    the cluster shares as well; the library never picks a folder that only one machine sees.
+    Where that is not set, a folder beside the tables in ``spark.sql.warehouse.dir`` is used. On a
+    cluster one of the two must be set to a folder that all machines see.
     """
     return spark.conf.get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_stored"
