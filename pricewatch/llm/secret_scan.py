@@ -14,7 +14,7 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewatch.llm.spans import apart_from, computed_once, find_spans, joined_spans, replace_spans
+from pricewatch.llm.spans import apart_from, bound, computed_once, find_spans, joined_spans, replace_spans
 
 # Known forms: kind, pattern, group that holds the secret, and its least length.
 PATTERNS = [
@@ -25,6 +25,8 @@ PATTERNS = [
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 # Tokens that the models judge, and the mean ratio (natural logarithm) from which one is a secret.
 TOKEN, MIN_RATIO = r"[A-Za-z0-9+/_=-]{16,}+", 0.7
+# Tokens that ordinary strings are learned from.
+_LONG = r"[A-Za-z0-9+/_=-]{12,}+"
 # Pairs after each character that are taken as seen in advance, so that unseen ones stay possible.
 _PRIOR = 100.0
 
@@ -54,14 +56,17 @@ def samples_from(docs: DataFrame, text: str = "text") -> DataFrame:
     document in the ways programmers join them. Null texts have neither.
     """
     found = docs.select(F.coalesce(text, F.lit("")).alias("text")).select(
-        known_secrets(F.col("text")).alias("known"), find_spans(F.col("text"), r"[A-Za-z0-9+/_=-]{12,}+").alias("tokens"),
+        known_secrets(F.col("text")).alias("known"), F.regexp_extract_all("text", F.lit(_LONG), F.lit(0)).alias("tokens"), "text",
         F.regexp_extract_all("text", F.lit(r"[A-Za-z]{2,12}(?: [A-Za-z]{2,12}){3}"), F.lit(0)).alias("phrases"), F.xxhash64("text").alias("hash"))
     phrase = F.get("phrases", F.pmod("hash", F.greatest(F.size("phrases"), F.lit(1))).cast("int"))
     number = F.pmod("hash", F.lit(100)).cast("string")
     joined = F.array(*[F.translate(phrase, " ", mark) for mark in "_/-"], F.replace(F.initcap(phrase), F.lit(" ")), F.replace(phrase, F.lit(" ")),
                      F.upper(F.translate(phrase, " ", "_")), F.concat(F.lit("__"), F.translate(phrase, " ", "_"), F.lit("__")), F.concat(F.translate(phrase, " ", "_"), F.lit("_"), number), F.concat(F.replace(F.initcap(phrase), F.lit(" ")), number))
     sample = lambda value, secret: F.struct(value.alias("value"), F.lit(secret).alias("secret"))
-    labelled = F.concat(F.transform("known", lambda s: sample(s["value"], True)), F.transform(apart_from(F.col("tokens"), F.col("known")), lambda s: sample(s["value"], False)),
+    # Where the tokens stand matters only beside secrets.
+    apart = bound(find_spans(F.col("text"), _LONG), lambda tokens: F.transform(apart_from(tokens, F.col("known")), lambda s: s["value"]))
+    ordinary = F.when(F.size("known") > 0, apart).otherwise(F.col("tokens"))
+    labelled = F.concat(F.transform("known", lambda s: sample(s["value"], True)), F.transform(ordinary, lambda token: sample(token, False)),
                         F.transform(F.when(F.size("phrases") > 0, joined).otherwise(F.array().cast("array<string>")), lambda name: sample(name, False)))
     return found.select(F.explode(labelled).alias("s")).select("s.value", "s.secret")
 
