@@ -2,9 +2,8 @@
 
 from pricewatch.functions.stats import (
     exact_mean,
-    exact_median,
     exact_percentiles,
     price_statistics,
 )
 
-__all__ = ["exact_mean", "exact_median", "exact_percentiles", "price_statistics"]
+__all__ = ["exact_mean", "exact_percentiles", "price_statistics"]

@@ -61,13 +61,31 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str,
     docstring; whether any group is that large is checked on the stored pairs first, so the
     common case plans no bucketed path at all.
     """
-    user_keys = list(keys)
-    names = list(probs)
     # The group keys travel as one struct so that null key values form groups and match in joins.
-    values = (df.select(F.struct(*user_keys).alias("_g"), F.col(value).cast("double").alias("_v"))
-              .where(F.col("_v").isNotNull() & ~F.isnan("_v")))
+    values = df.select(F.struct(*keys).alias("_g"), F.col(value).cast("double").alias("_v")).where(_is_number("_v"))
     # Stored once: every later branch reads these pairs instead of recomputing the input plan.
     counted = materialize(values.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c")))
+    return _percentiles(counted, keys, probs, max_distinct, buckets)
+
+
+def percentiles_of_counts(counts: DataFrame, keys: Sequence[str], value: str, count: str, probs: Mapping[str, float],
+                          max_distinct: int = DISTINCT_LIMIT, buckets: int = HOT_BUCKETS) -> DataFrame:
+    """As :func:`exact_percentiles`, for values that are counted already.
+
+    ``count`` tells how often a row's ``value`` occurs; a value may stand in several rows of a
+    group. ``counts`` is read several times, so it should be a stored table.
+    """
+    pairs = counts.select(F.struct(*keys).alias("_g"), F.col(value).cast("double").alias("_v"), F.col(count).alias("_c"))
+    return _percentiles(pairs.where(_is_number("_v")), keys, probs, max_distinct, buckets)
+
+
+def _is_number(name: str) -> Column:
+    return F.col(name).isNotNull() & ~F.isnan(name)
+
+
+def _percentiles(counted: DataFrame, keys: Sequence[str], probs: Mapping[str, float], max_distinct: int, buckets: int) -> DataFrame:
+    """Percentiles per group from (``_g``, ``_v``, ``_c``) rows."""
+    names = list(probs)
     sizes = counted.groupBy("_g").agg(F.count(F.lit(1)).alias("_d"), F.sum("_c").alias("_n"))
     percentages = [float(probs[n]) for n in names]
 
@@ -87,7 +105,7 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str,
                       .repartition("_g", "_v"))
         both = small.unionByName(_bucketed_percentiles(large_rows, probs, buckets))
     # One row per group: stored once so that every later branch reads the result, not the plan.
-    return materialize(both.select(*[F.col("_g")[k].alias(k) for k in user_keys], "n", *names))
+    return materialize(both.select(*[F.col("_g")[k].alias(k) for k in keys], "n", *names))
 
 
 def _bucketed_percentiles(counted: DataFrame, probs: Mapping[str, float], buckets: int) -> DataFrame:
@@ -136,9 +154,50 @@ def _bucketed_percentiles(counted: DataFrame, probs: Mapping[str, float], bucket
     return picked.select(*out)
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:
-    """Exact median per group: the middle value, or the mean of the two middle values."""
-    return exact_percentiles(df, keys, value, {name: 0.5})
+def count_values(df: DataFrame, keys: Sequence[str], value: str = "price") -> DataFrame:
+    """The stored histogram of ``value`` per group: ``keys``, ``value``, ``rows`` and ``total``.
+
+    ``rows`` is how many rows have the value and ``total`` the exact sum of these values. Nulls are
+    counted too, so that a group without any value still has a row. A histogram is far smaller than
+    the rows behind it, and means, spreads and percentiles all follow from it, so ``df`` is read
+    once. Histograms of the same groups are merged by a union.
+    """
+    return materialize(df.groupBy(*keys, value).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.col(value).cast(EXACT_DECIMAL)).alias("total")))
+
+
+def number_of_values(value: str) -> Column:
+    """How many non-null values a group of a histogram holds."""
+    return F.coalesce(F.sum(F.when(F.col(value).isNotNull(), F.col("rows"))), F.lit(0)).cast("long")
+
+
+def mean_of_counts(value: str) -> Column:
+    """Exact mean of a group of a histogram, null without values."""
+    return F.try_divide(F.sum("total").cast("double"), number_of_values(value).cast("double"))
+
+
+def std_of_counts(value: str, center: str) -> Column:
+    """Sample standard deviation of a group of a histogram, null for fewer than two values.
+
+    ``center`` is a column with a number amid the group's values, such as their median: deviations
+    from it are small, so that their squares lose no digits that matter.
+    """
+    off, n = F.col(value) - F.col(center), number_of_values(value)
+    total, squares = F.sum(F.col("rows") * off), F.sum(F.col("rows") * off * off)
+    return F.when(n > 1, F.sqrt(F.greatest(squares - total * total / n, F.lit(0.0)) / (n - 1)))
+
+
+def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join of per-group rows on ``keys``, where a null key equals a null key."""
+    others = right.select(F.struct(*keys).alias("_g"), *[c for c in right.columns if c not in keys])
+    return left.withColumn("_g", F.struct(*keys)).join(others, "_g", "left").drop("_g")
+
+
+def statistics_of_counts(counts: DataFrame, keys: Sequence[str], value: str = "price") -> DataFrame:
+    """count, mean, exact median and min per group of a stored histogram."""
+    base = counts.groupBy(*keys).agg(number_of_values(value).alias("count"), mean_of_counts(value).alias("mean"), F.min(value).alias("min"))
+    medians = percentiles_of_counts(counts, keys, value, "rows", {"median": 0.5}).drop("n")
+    return join_groups(base, medians, keys).select(*keys, "count", "mean", "median", "min")
 
 
 def price_statistics(df: DataFrame, keys: Sequence[str], value: str = "price",
@@ -146,17 +205,8 @@ def price_statistics(df: DataFrame, keys: Sequence[str], value: str = "price",
     """count, mean, exact median and min of ``value`` per group of ``keys``.
 
     One row per group present in ``df`` (even when all its values are null, in which case the
-    statistics are null and count is 0). ``extra`` adds more aggregate columns to the same pass.
-    Null key values form groups of their own.
+    statistics are null and count is 0). ``extra`` adds more aggregate columns, at the price of a
+    second pass. Null key values form groups of their own.
     """
-    keys = list(keys)
-    base = df.groupBy(*keys).agg(
-        F.count(value).alias("count"),
-        exact_mean(value).alias("mean"),
-        F.min(value).alias("min"),
-        *extra,
-    )
-    extra_names = [c for c in base.columns if c not in (*keys, "count", "mean", "min")]
-    med = exact_median(df, keys, value).select(F.struct(*keys).alias("_g"), "median")
-    joined = base.withColumn("_g", F.struct(*keys)).join(med, "_g", "left")
-    return joined.select(*keys, "count", "mean", "median", "min", *extra_names)
+    statistics = statistics_of_counts(count_values(df, keys, value), keys, value)
+    return join_groups(statistics, df.groupBy(*keys).agg(*extra), keys) if extra else statistics

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricewatch import schemas
 from pricewatch.operators import bars as bars_ops
-from pricewatch.operators import cleaning, contracts, flatten, history, offers, storage, summary
+from pricewatch.operators import cleaning, contracts, flatten, history, offers, price_history, storage, summary
 from pricewatch.plans import daily
 from pricewatch.session import checkpoint_dir
 from pricewatch.sources import fetch, tables
@@ -80,7 +80,12 @@ def clean_listings_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     """The daily price history per watched search (count, mean, exact median, min)."""
-    return summary.price_summary(clean_listings_job(spark, folder))
+    return price_history.price_history(_listings(spark, folder), _watchlist(spark, folder))
+
+
+def cleaning_rule_effects_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every day's summary with all cleaning rules and with each rule left out in turn."""
+    return price_history.cleaning_rule_effects(_listings(spark, folder), _watchlist(spark, folder))
 
 
 def cleaning_funnel_job(spark: SparkSession, folder: str) -> DataFrame:

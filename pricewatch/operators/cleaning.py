@@ -14,8 +14,8 @@ dropped in this order, and a rule only sees the rows the earlier rules kept:
 
 A null price, rate or shipping flag never causes a drop. The whole chain is one Spark plan
 for all searches and days: a broadcast (size-checked) join with the watchlist, column
-predicates, and one per-(entry, day) band that is aggregated, stored once (one small row per
-entry and day) and joined back.
+predicates, and one per-(entry, day) band that is computed from a stored histogram of the prices
+(one pass over the listings) and joined back.
 
 Identical copies of a watchlist entry are cleaned once and their rows emitted once per copy,
 so the band of a copied entry is the band of one copy, as if each copy ran separately.
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from pricewatch.functions.joins import join_dimension
 from pricewatch.functions.lineage import materialize
-from pricewatch.functions.stats import exact_median
+from pricewatch.functions.stats import count_values, percentiles_of_counts, std_of_counts
 from pricewatch.functions.text import exclusion_patterns, json_text, matches_any
 from pricewatch.schemas import PRODUCTS_FILTERED_COLUMNS, SNAPSHOT_COLUMNS
 
@@ -37,6 +37,9 @@ BAND_WIDTH = 2.0
 
 RULES = ["condition", "keywords", "shipping", "interest_free", "outliers"]
 
+# The price band is drawn per entry and search day.
+BAND_KEYS = ["search_terms", "entry_id", "search_date"]
+
 ENTRY_COLUMNS = ["search_terms", "keywords", "product_category", "product_name"]
 
 
@@ -59,7 +62,24 @@ def attach_watchlist(listings: DataFrame, watchlist: DataFrame) -> DataFrame:
     return join_dimension(listings, entries, "search_terms", "inner")
 
 
-def _rule_flags(threshold: float) -> list[tuple[str, Column]]:
+def price_bands(prices: DataFrame, keys: list[str], k: float) -> DataFrame:
+    """The band of every group of a stored price histogram: median +- k * sample standard deviation.
+
+    Adds ``band_median``, ``band_std``, ``band_lower`` and ``band_upper`` to ``keys``. A lone price has
+    no limits; groups without prices are absent.
+    """
+    medians = percentiles_of_counts(prices, keys, "price", "rows", {"band_median": 0.5}).drop("n")
+    spread = prices.join(medians, keys).groupBy(*keys, "band_median").agg(std_of_counts("price", "band_median").alias("band_std"))
+    reach = F.lit(k) * F.col("band_std")
+    return materialize(spread.withColumns({"band_lower": F.col("band_median") - reach, "band_upper": F.col("band_median") + reach}))
+
+
+def outside_band() -> Column:
+    """True for a price outside the band of its row."""
+    return F.coalesce((F.col("price") < F.col("band_lower")) | (F.col("price") > F.col("band_upper")), F.lit(False))
+
+
+def rule_flags(threshold: float) -> list[tuple[str, Column]]:
     price, rate = F.col("price"), F.col("installments_rate")
     return [
         ("condition", ~F.coalesce(F.col("condition") == F.lit("new"), F.lit(False))),
@@ -79,21 +99,14 @@ def staged_listings(listings: DataFrame, watchlist: DataFrame,
     """
     pairs = attach_watchlist(listings, watchlist)
     stage = F.lit(None).cast("string")
-    for name, flag in reversed(_rule_flags(threshold)):
+    for name, flag in reversed(rule_flags(threshold)):
         stage = F.when(flag, F.lit(name)).otherwise(stage)
     flagged = pairs.withColumn("dropped_by", stage)
 
-    band_keys = ["search_terms", "entry_id", "search_date"]
-    reaching = flagged.where(F.col("dropped_by").isNull())
-    spread = reaching.groupBy(*band_keys).agg(F.stddev_samp("price").alias("band_std"))
-    center = exact_median(reaching, band_keys, "price", "band_median").drop("n")
-    band = materialize(center.join(spread, band_keys)
-                       .withColumn("band_lower", F.col("band_median") - F.lit(k) * F.col("band_std"))
-                       .withColumn("band_upper", F.col("band_median") + F.lit(k) * F.col("band_std")))
-    staged = flagged.join(band, band_keys, "left")
+    band = price_bands(count_values(flagged.where(F.col("dropped_by").isNull()), BAND_KEYS), BAND_KEYS, k)
+    staged = flagged.join(band, BAND_KEYS, "left")
     reached = F.col("dropped_by").isNull()
-    outside = F.coalesce((F.col("price") < F.col("band_lower")) | (F.col("price") > F.col("band_upper")),
-                         F.lit(False))
+    outside = outside_band()
     return staged.select(
         *[c for c in staged.columns if c not in ("dropped_by", "band_median", "band_std", "band_lower", "band_upper")],
         F.when(reached & outside, F.lit("outliers")).otherwise(F.col("dropped_by")).alias("dropped_by"),

@@ -10,7 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewatch.functions.stats import exact_mean, exact_percentiles, price_statistics
+from pricewatch.functions.stats import (
+    count_values,
+    exact_mean,
+    join_groups,
+    mean_of_counts,
+    number_of_values,
+    percentiles_of_counts,
+    price_statistics,
+    std_of_counts,
+)
 
 # Relative rank accuracy of the approximate quantile sketches: 1 / APPROX_ACCURACY of a group.
 APPROX_ACCURACY = 10_000
@@ -114,16 +123,15 @@ def numeric_profile(cleaned: DataFrame) -> DataFrame:
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
                             for c in columns])).alias("_m"),
     ).select("search_date", "search_terms", "_m.column_name", "_m.value")
-    base = long.groupBy(*keys).agg(
-        F.count("value").alias("count"),
-        exact_mean("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
+    values = count_values(long, keys, "value")
+    quartiles = percentiles_of_counts(values, keys, "value", "rows", {"p25": 0.25, "p50": 0.5, "p75": 0.75}).drop("n")
+    joined = join_groups(values, quartiles, keys).groupBy(*keys, "p25", "p50", "p75").agg(
+        number_of_values("value").alias("count"),
+        mean_of_counts("value").alias("mean"),
+        std_of_counts("value", "p50").alias("std"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    quartiles = exact_percentiles(long, keys, "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75}).drop("n")
-    joined = (base.withColumn("_g", F.struct(*keys))
-              .join(quartiles.select(F.struct(*keys).alias("_g"), "p25", "p50", "p75"), "_g", "left"))
     return joined.select(*keys, "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 

@@ -29,9 +29,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewatch import schemas
+from pricewatch.functions.stats import statistics_of_counts
 from pricewatch.operators.cleaning import FREE_SHIPPING_THRESHOLD, clean_listings
 from pricewatch.operators.contracts import listing_contract_violations, summary_contract_violations
 from pricewatch.operators.flatten import flatten_pages
+from pricewatch.operators.price_history import SUMMARY_KEYS, comparable_prices, price_history
 from pricewatch.operators.storage import (
     LoadReport,
     days_in,
@@ -226,7 +228,7 @@ def daily_catchup_backfill(spark: SparkSession, listings: DataFrame, watchlist:
     writes, one day at a time, so a stop and restart resumes at the first day not yet stored.
     The day list (one entry per calendar day) is the only thing brought to the driver.
     """
-    summary = materialize(price_summary(clean_listings(listings, watchlist, threshold)))
+    summary = materialize(price_history(listings, watchlist, threshold))
     path = table_path(warehouse, PA)
     days = sorted(r[0] for r in summary.select("search_date").distinct().collect())
     stored = {r[0] for r in read_history(spark, path, schemas.PRICE_ANALYSIS).select("search_date").distinct().collect()}
@@ -251,7 +253,9 @@ def listing_history(listings: DataFrame, pages: DataFrame, watchlist: DataFrame,
 def rebuilt_summary(listings: DataFrame, pages: DataFrame, watchlist: DataFrame,
                     threshold: float = FREE_SHIPPING_THRESHOLD) -> DataFrame:
     """Daily summaries of both listing sources, archived and landed."""
-    return price_summary(listing_history(listings, pages, watchlist, threshold))
+    landed = flatten_pages(latest_usable_pages(pages))
+    prices = comparable_prices(listings, watchlist, threshold).unionByName(comparable_prices(landed, watchlist, threshold))
+    return statistics_of_counts(prices, SUMMARY_KEYS)
 
 
 def full_history_rebuild(spark: SparkSession, listings: DataFrame, pages: DataFrame, watchlist: DataFrame,
