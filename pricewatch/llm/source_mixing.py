@@ -4,7 +4,8 @@ Each source must supply a given number of tokens. Among all document rates that
 those closest in entropy to one copy each. They are exponentially tilted by document size, with one
 multiplier per source from the convex dual, which Newton's method solves for all sources at once
 over counts of equal sizes. Rates are then rounded into copies so that rounding errors cancel out
-along the sizes instead of adding up.
+along the sizes instead of adding up. What is left, which matters for sources with few documents, is
+settled by a copy more or less of single documents.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewatch.functions.lineage import materialize
+from pricewatch.functions.stats import EXACT_DECIMAL
 
 # No document is taken more often than this.
 MAX_COPIES = 2
@@ -22,6 +24,8 @@ GROUPS = 64
 OFFSETS = 32
 # The dual is solved when every source's tokens are this close to its target.
 TOLERANCE, MAX_STEPS = 1e-4, 60
+# Documents to settle the rest with are chosen from so many classes of size for every doubling.
+SIZE_CLASSES = 8
 _STEEPEST = 700.0
 
 
@@ -70,8 +74,10 @@ def balance(counts: DataFrame, targets: DataFrame, max_copies: int = MAX_COPIES)
             break
         x, tokens = F.col("size") / F.col("_mean"), F.col("size") * F.col("n")
         rate = _rate(F.col("tilt"), x, max_copies)
+        # Sums of decimals don't depend on the order in which rows arrive, so every run finds the same tilt.
+        exact = lambda c: F.sum(c.cast(EXACT_DECIMAL)).cast("double")
         sums = (counts.join(state.where("not _done").withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-                .groupBy("_source").agg(F.sum(tokens * rate).alias("_got"), F.sum(tokens * rate * (1 - rate / max_copies) * x).alias("_slope")))
+                .groupBy("_source").agg(exact(tokens * rate).alias("_got"), exact(tokens * rate * (1 - rate / max_copies) * x).alias("_slope")))
         off = F.col("_got") - F.col("target")
         step = (state.join(sums, F.col("source").eqNullSafe(F.col("_source")), "left")
                 .withColumns({"_low": F.when(off < 0, F.col("tilt")).otherwise(F.col("_low")), "_high": F.when(off > 0, F.col("tilt")).otherwise(F.col("_high")),
@@ -83,12 +89,43 @@ def balance(counts: DataFrame, targets: DataFrame, max_copies: int = MAX_COPIES)
     return state.select("source", "target", "_mean", "tilt")
 
 
+def _settle(taken: DataFrame, targets: DataFrame, max_copies: int) -> DataFrame:
+    """Single changes of ``copies`` that bring every source closer to its target.
+
+    Per source, one document of every size class and number of copies may change, the largest first,
+    each by one copy if that lowers what is left. That is some hundred documents of a source at most.
+    Returns ``source, size, _group, _number, _change``.
+    """
+    size_class = F.floor(F.log2("size") * SIZE_CLASSES)
+    document = F.struct("size", "_group", "_number", "copies")
+    classes = taken.where("size > 0").groupBy("source", size_class.alias("_class"), "copies").agg(
+        F.sum(F.col("size") * F.col("copies")).alias("_got"), F.min(document).alias("_document"))
+    sources = classes.groupBy(F.col("source").alias("_source")).agg(
+        F.sum("_got").alias("_got"), F.reverse(F.array_sort(F.collect_list("_document"))).alias("_documents"))
+
+    def change(left: Column, d: Column) -> Column:
+        more = (d["copies"] < max_copies) & (F.abs(left - d["size"]) < F.abs(left))
+        fewer = (d["copies"] > 0) & (F.abs(left + d["size"]) < F.abs(left))
+        return F.when(more, 1).when(fewer, -1).otherwise(0)
+
+    def step(state: Column, d: Column) -> Column:
+        by = change(state["left"], d)
+        return F.struct((state["left"] - by * d["size"]).alias("left"), F.concat(state["changes"], F.array(by)).alias("changes"))
+
+    start = F.struct((F.col("target") - F.col("_got")).cast("double").alias("left"), F.array().cast("array<int>").alias("changes"))
+    changes = F.aggregate("_documents", start, step, lambda state: state["changes"])
+    return (sources.join(targets, F.col("source").eqNullSafe(F.col("_source"))).where("target > 0")
+            .select("source", F.explode(F.arrays_zip("_documents", changes.alias("_change"))).alias("_d"))
+            .select("source", "_d._documents.size", "_d._documents._group", "_d._documents._number", F.col("_d._change").alias("_change"))
+            .where("_change != 0"))
+
+
 def mix_sources(docs: DataFrame, targets: DataFrame, size: Column, doc_id: str = "doc_id", source: str = "source",
                 max_copies: int = MAX_COPIES, row: str | None = None) -> DataFrame:
     """One row per document: its id, ``source``, ``size``, ``target`` of its source, and ``copies``.
 
     ``size`` is a document's number of tokens and ``targets`` has a source's ``target`` in tokens.
-    The copies' tokens add up to about the target, off by at most the largest document or so. A
+    The copies' tokens add up to about the target, as near as single copies of its documents can bring them. A
     document has 0 to ``max_copies`` copies, the same in every run. Documents without tokens and
     documents of a source without a target have none. A null source is a source like any other;
     repeated rows count one by one. Texts are not shuffled. ``row`` may name a column that tells the
@@ -115,7 +152,11 @@ def mix_sources(docs: DataFrame, targets: DataFrame, size: Column, doc_id: str =
     numbered = rows.withColumn("_number", number)
     same = F.col("r.source").eqNullSafe(F.col("p.source")) & (F.col("r.size") == F.col("p.size")) & (F.col("r._group") == F.col("p._group"))
     copies = F.least(F.coalesce(upto(F.col("_number")) - upto(F.col("_number") - 1), F.lit(0)), F.lit(max_copies))
-    taken = numbered.alias("r").join(placed.alias("p"), same, "left").select("r._id", "r._row", "r.source", "r.size", copies.cast("int").alias("copies"))
+    taken = materialize(numbered.alias("r").join(placed.alias("p"), same, "left").select("r.*", copies.cast("int").alias("copies")))
+    changes = materialize(_settle(taken, targets.select("source", "target"), max_copies))
+    changed = same & (F.col("r._number") == F.col("p._number"))
+    settled = (taken.alias("r").join(changes.alias("p"), changed, "left")
+               .select("r._id", "r._row", "r.source", "r.size", (F.col("copies") + F.coalesce("_change", F.lit(0))).alias("copies")))
     goal = targets.select(F.col("source").alias("_source"), F.col("target").cast("double"))
-    return (taken.join(goal, F.col("source").eqNullSafe(F.col("_source")), "left")
+    return (settled.join(goal, F.col("source").eqNullSafe(F.col("_source")), "left")
             .select(F.col("_id").alias(doc_id), F.col("source").alias(source), "size", "target", "copies", *([F.col("_row").alias(row)] if row else [])))

@@ -44,3 +44,17 @@ def test_tokens_come_near_the_targets(spark):
     again = mix_sources(docs.repartition(3), targets, F.col("words")).collect()
     assert sorted(map(str, again)) == sorted(map(str, mix))
     assert mix_sources(docs.limit(0), targets, F.col("words")).count() == 0
+
+
+def test_sources_of_few_documents_meet_their_targets(spark):
+    pick = random.Random(9)
+    rows = [(i, f"s{i % 40}", int(pick.lognormvariate(5, 1.2)) + 1) for i in range(400)]
+    total = {}
+    for _, source, words in rows:
+        total[source] = total.get(source, 0) + words
+    goals = {source: pick.uniform(0.3, 1.9) * words for source, words in total.items()}
+    targets = spark.createDataFrame(list(goals.items()), "source string, target double")
+    mix = mix_sources(spark.createDataFrame(rows, "doc_id long, source string, words long"), targets, F.col("words")).collect()
+    assert len(mix) == len(rows) and all(0 <= r.copies <= 2 for r in mix)
+    off = {s: abs(sum(r.copies * r.size for r in mix if r.source == s) / goal - 1) for s, goal in goals.items()}
+    assert sum(off.values()) / len(off) < 0.01 and max(off.values()) < 0.05
