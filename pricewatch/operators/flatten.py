@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pricewatch.functions.text import attributes_to_map
 from pricewatch.schemas import SNAPSHOT_COLUMNS
-from pricewatch.sources.pages import PAGE_KEY, SEARCH_KEY, first_pages, latest_usable_pages, parse_landings
+from pricewatch.sources.pages import PAGE_KEY, SEARCH_KEY, first_pages, latest_of, read_landings
 
 PAGE_SIZE = 50
 
@@ -30,13 +30,18 @@ def _field(path: str, type_name: str):
 
 
 def flatten_pages(latest: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Flat listing rows from the latest usable landing of each page (see module docstring)."""
+    """Flat listing rows from the latest usable landing of each page, given with its ``body``."""
+    return flatten_results(latest.withColumn("results", F.expr("variant_get(try_parse_json(body), '$.results')")), page_size)
+
+
+def flatten_results(latest: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Flat listing rows from pages whose ``results`` are parsed already (see module docstring)."""
     n_per_search = first_pages(latest).select(*SEARCH_KEY, F.col("primary_results").alias("_n"))
     used = (latest.join(n_per_search, SEARCH_KEY)
             .where(planned_offset(F.col("offset"), F.col("_n"), page_size)))
     results = used.select(
         *PAGE_KEY, "_n",
-        F.posexplode(F.expr("try_variant_get(try_parse_json(body), '$.results', 'array<variant>')"))
+        F.posexplode(F.expr("try_variant_get(results, '$', 'array<variant>')"))
         .alias("position", "_r"))
     kept = results.where(F.coalesce(F.col("_n") > page_size, F.lit(False))
                          | F.coalesce(F.col("position") < F.col("_n"), F.lit(True)))
@@ -65,7 +70,7 @@ def flatten_pages(latest: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 
 def flatten_search_pages(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Flat listing rows of every landed search day whose first page is usable."""
-    return flatten_pages(latest_usable_pages(pages), page_size)
+    return flatten_results(latest_of(read_landings(pages, results=True)), page_size)
 
 
 def as_snapshot_rows(flat: DataFrame) -> DataFrame:
@@ -83,7 +88,11 @@ def union_listing_history(snapshots: DataFrame, pages: DataFrame) -> DataFrame:
 
 def page_plan(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """The offsets every landed search day needs, from its first page's primary_results."""
-    firsts = first_pages(latest_usable_pages(pages))
+    return _planned_pages(read_landings(pages), page_size)
+
+
+def _planned_pages(landings: DataFrame, page_size: int) -> DataFrame:
+    firsts = first_pages(latest_of(landings))
     n = F.col("primary_results")
     last = F.when(n > page_size, F.floor(n / page_size) * page_size).otherwise(F.lit(0))
     return firsts.select(*SEARCH_KEY, F.explode(F.sequence(F.lit(0), last.cast("int"), F.lit(page_size)))
@@ -96,14 +105,14 @@ def missing_pages(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     ``last_status`` is the status of the page's latest landing (null if it never landed) and
     ``landings`` counts its landing rows, repeats included.
     """
-    parsed = parse_landings(pages)
-    history = parsed.groupBy(*PAGE_KEY).agg(
+    landings = read_landings(pages)
+    history = landings.groupBy(*PAGE_KEY).agg(
         F.max_by("status", "landed_at").alias("last_status"),
         F.count(F.lit(1)).alias("landings"),
         F.max(F.col("usable").cast("int")).alias("_usable"),
     )
-    planned = page_plan(pages, page_size).select(*PAGE_KEY)
-    searches = parsed.select(*SEARCH_KEY).distinct()
+    planned = _planned_pages(landings, page_size).select(*PAGE_KEY)
+    searches = landings.select(*SEARCH_KEY).distinct()
     first_needed = searches.withColumn("offset", F.lit(0))
     wanted = planned.unionByName(first_needed).distinct()
     joined = wanted.join(history, PAGE_KEY, "left")
@@ -114,8 +123,8 @@ def missing_pages(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 
 def results_per_search(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Results fetched per search day before cleaning, next to what its first page announced."""
-    latest = latest_usable_pages(pages)
-    counts = flatten_pages(latest, page_size).groupBy(*SEARCH_KEY).agg(F.count(F.lit(1)).alias("results"))
+    latest = latest_of(read_landings(pages, results=True))
+    counts = flatten_results(latest, page_size).groupBy(*SEARCH_KEY).agg(F.count(F.lit(1)).alias("results"))
     firsts = first_pages(latest).select(*SEARCH_KEY, "paging_total", "primary_results")
     return (firsts.join(counts, SEARCH_KEY, "left")
             .select(*SEARCH_KEY, "paging_total", "primary_results",

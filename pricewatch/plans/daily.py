@@ -32,7 +32,7 @@ from pricewatch import schemas
 from pricewatch.functions.stats import statistics_of_counts
 from pricewatch.operators.cleaning import FREE_SHIPPING_THRESHOLD, clean_listings
 from pricewatch.operators.contracts import listing_contract_violations, summary_contract_violations
-from pricewatch.operators.flatten import flatten_pages
+from pricewatch.operators.flatten import flatten_pages, flatten_search_pages
 from pricewatch.operators.price_history import SUMMARY_KEYS, comparable_prices, price_history
 from pricewatch.operators.storage import (
     LoadReport,
@@ -246,14 +246,14 @@ def daily_catchup_backfill(spark: SparkSession, listings: DataFrame, watchlist:
 def listing_history(listings: DataFrame, pages: DataFrame, watchlist: DataFrame,
                     threshold: float = FREE_SHIPPING_THRESHOLD) -> DataFrame:
     """Cleaned listings of both sources, archived and landed."""
-    landed = clean_listings(flatten_pages(latest_usable_pages(pages)), watchlist, threshold)
+    landed = clean_listings(flatten_search_pages(pages), watchlist, threshold)
     return clean_listings(listings, watchlist, threshold).unionByName(landed)
 
 
 def rebuilt_summary(listings: DataFrame, pages: DataFrame, watchlist: DataFrame,
                     threshold: float = FREE_SHIPPING_THRESHOLD) -> DataFrame:
     """Daily summaries of both listing sources, archived and landed."""
-    landed = flatten_pages(latest_usable_pages(pages))
+    landed = flatten_search_pages(pages)
     prices = comparable_prices(listings, watchlist, threshold).unionByName(comparable_prices(landed, watchlist, threshold))
     return statistics_of_counts(prices, SUMMARY_KEYS)
 

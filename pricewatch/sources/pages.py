@@ -12,9 +12,10 @@ combines per task before the shuffle; no window ever holds all landings of a sea
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricewatch.functions.lineage import number_rows
 from pricewatch.functions.text import accept_repeated_keys, whole_json
 
 PAGE_KEY = ["search_date", "search_terms", "offset"]
@@ -70,17 +71,42 @@ def latest_landing(landings: DataFrame) -> DataFrame:
     return latest.select(*PAGE_KEY, "_l.landed_at", "_l.body")
 
 
+# Where a body has the site, the query and the paging fields, and their types.
+PAGING = {
+    "site_id": ("$.site_id", "string"),
+    "query": ("$.query", "string"),
+    "paging_total": ("$.paging.total", "int"),
+    "primary_results": ("$.paging.primary_results", "int"),
+    "paging_offset": ("$.paging.offset", "int"),
+    "paging_limit": ("$.paging.limit", "int"),
+}
+
+
+def _paging_columns() -> list[Column]:
+    return [F.expr(f"try_variant_get(_v, '{path}', '{kind}')").alias(name) for name, (path, kind) in PAGING.items()]
+
+
 def with_paging(page: DataFrame) -> DataFrame:
     """Add the site, query and paging fields of each page's body."""
-    return accept_repeated_keys(page).withColumn("_v", F.expr("try_parse_json(body)")).select(
-        *PAGE_KEY, "landed_at", "body",
-        F.expr("try_variant_get(_v, '$.site_id', 'string')").alias("site_id"),
-        F.expr("try_variant_get(_v, '$.query', 'string')").alias("query"),
-        F.expr("try_variant_get(_v, '$.paging.total', 'int')").alias("paging_total"),
-        F.expr("try_variant_get(_v, '$.paging.primary_results', 'int')").alias("primary_results"),
-        F.expr("try_variant_get(_v, '$.paging.offset', 'int')").alias("paging_offset"),
-        F.expr("try_variant_get(_v, '$.paging.limit', 'int')").alias("paging_limit"),
-    )
+    parsed = accept_repeated_keys(page).withColumn("_v", F.expr("try_parse_json(body)"))
+    return parsed.select(*PAGE_KEY, "landed_at", "body", *_paging_columns())
+
+
+def read_landings(pages: DataFrame, results: bool = False) -> DataFrame:
+    """Every landing without its body: ``status``, ``usable``, the paging fields and, if asked for, ``results``.
+
+    Each body is parsed once, here. The fields are stored, so whatever follows reads only those it
+    needs. ``_row`` tells the landings apart, also those landed twice.
+    """
+    found = [F.expr("try_variant_get(_v, '$.results', 'variant')").alias("results")] if results else []
+    return number_rows(parse_landings(pages).select(*PAGE_KEY, "landed_at", "status", "usable", *_paging_columns(), *found), "_row")
+
+
+def latest_of(landings: DataFrame) -> DataFrame:
+    """The latest usable landing of every page among :func:`read_landings`, chosen without touching its results."""
+    newest = (landings.where("usable").groupBy(*PAGE_KEY).agg(F.max(F.struct("landed_at", "_row")).alias("_newest"))
+              .select("_newest._row"))
+    return landings.join(newest, "_row").drop("_row")
 
 
 def first_pages(latest: DataFrame) -> DataFrame:
