@@ -335,6 +335,11 @@ def union_listing_history_job(spark: SparkSession, folder: str) -> DataFrame:
     return flatten.union_listing_history(_listings(spark, folder), _pages(spark, folder))
 
 
+def discount_check_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Advertised discounts next to the listing's own earlier prices."""
+    return offers.discount_check(flatten.union_listing_history(_listings(spark, folder), _pages(spark, folder)))
+
+
 def search_requests_job(spark: SparkSession, folder: str) -> DataFrame:
     """The first-page request of every watched search."""
     return fetch.search_requests(_watchlist(spark, folder))

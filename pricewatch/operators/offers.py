@@ -1,6 +1,6 @@
-"""Price signals over the whole listing history: a chained category index and record-low offers.
+"""Price signals over the whole listing history: a chained category index, record lows and honest discounts.
 
-Both compare a day with the days before it. Offers are first reduced to their lowest price per day;
+All compare a day with the days before it. Offers are first reduced to their lowest price per day;
 the windows then run along one listing's or one search's days, whose number is bounded by the calendar.
 """
 
@@ -56,3 +56,24 @@ def record_low_offers(cleaned: DataFrame, stored: DataFrame) -> DataFrame:
         *day, F.col("before.low").alias("previous_low"), F.col("before.search_date").alias("previous_low_date"))
     return (offers.join(before, day).where(F.col("price") < F.col("previous_low"))
             .select(*day, "id", "price", "previous_low", "previous_low_date"))
+
+
+def discount_check(history: DataFrame) -> DataFrame:
+    """Advertised discounts next to what the same listing was offered for on earlier days.
+
+    ``history`` has uncleaned listings. One row per listing and day with an ``original_price`` above the
+    price, in whichever search: the day's lowest discounted price and highest claimed one.
+    ``highest_before`` is the listing's highest price on the ``days_before`` earlier days; the claim is
+    ``confirmed`` when that reached it, and null for a listing not seen before. Listings without an id
+    or a price are left out.
+    """
+    discounted = F.col("original_price") > F.col("price")
+    days = history.where("id is not null and price is not null").groupBy("id", "search_date").agg(
+        F.max("price").alias("highest"), F.min(F.when(discounted, F.col("price"))).alias("price"),
+        F.max(F.when(discounted, F.col("original_price"))).alias("original_price"))
+    earlier = Window.partitionBy("id").orderBy("search_date").rowsBetween(Window.unboundedPreceding, -1)
+    compared = days.withColumns({"days_before": F.count(F.lit(1)).over(earlier), "highest_before": F.max("highest").over(earlier)})
+    below = lambda full: F.lit(100.0) * F.try_divide(F.col(full) - F.col("price"), F.col(full))
+    return compared.where(F.col("price").isNotNull()).select(
+        "id", "search_date", "price", "original_price", below("original_price").alias("advertised_pct"), "days_before",
+        "highest_before", below("highest_before").alias("actual_pct"), (F.col("highest_before") >= F.col("original_price")).alias("confirmed"))

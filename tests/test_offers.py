@@ -7,7 +7,7 @@ import pytest
 from pricewatch import schemas
 from pricewatch.operators.bars import adjusted_daily_returns
 from pricewatch.operators.cleaning import price_band_report
-from pricewatch.operators.offers import category_price_index, record_low_offers
+from pricewatch.operators.offers import category_price_index, discount_check, record_low_offers
 from pricewatch.plans.daily import daily_load_report
 from tests.test_history_stream import PAGES, WATCHED
 
@@ -66,3 +66,13 @@ def test_a_retry_is_reported_as_skipped(spark, warehouse):
     got = daily_load_report(spark, spark.createDataFrame(PAGES, schemas.SEARCH_PAGES), watchlist, warehouse).collect()
     assert sorted(map(tuple, got)) == [(1, "price_analysis", "loaded", 3, 3, 0, 3), (1, "products_filtered", "loaded", 10, 10, 0, 10),
                                        (2, "price_analysis", "skipped", 3, 0, 3, 3), (2, "products_filtered", "skipped", 10, 0, 3, 10)]
+
+
+def test_discounts_are_held_against_earlier_prices(spark):
+    rows = [("a", day(1), 100.0, None), ("a", day(1), 90.0, None), ("a", day(2), 80.0, 100.0), ("a", day(2), 85.0, 99.0), ("a", day(2), 120.0, 110.0),
+            ("a", day(4), 70.0, 150.0), ("a", day(5), 70.0, 70.0), ("b", day(3), 5.0, 10.0), ("b", day(3), 5.0, 10.0), ("c", day(1), 0.0, None),
+            ("c", day(2), 1.0, 2.0), (None, day(1), 1.0, 2.0), ("d", day(1), None, 2.0)]
+    got = discount_check(spark.createDataFrame(rows, "id string, search_date date, price double, original_price double")).collect()
+    assert sorted((r.id, r.search_date.day, *tuple(r)[2:]) for r in got) == [
+        ("a", 2, 80.0, 100.0, 20.0, 1, 100.0, 20.0, True), ("a", 4, 70.0, 150.0, pytest.approx(160 / 3), 2, 120.0, pytest.approx(125 / 3), False),
+        ("b", 3, 5.0, 10.0, 50.0, 0, None, None, None), ("c", 2, 1.0, 2.0, 50.0, 1, 0.0, None, False)]

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import urllib.parse
 
 from pricewatch.jobs import flatten_search_pages_job, search_requests_job
-from pricewatch.operators.flatten import page_plan
+from pricewatch.operators.flatten import missing_pages, page_plan, results_per_search, union_listing_history
 from pricewatch.schemas import SEARCH_PAGES
 from pricewatch.sources.pages import bad_page_bodies
 from pricewatch.sources.tables import read_search_pages
@@ -92,3 +93,32 @@ def test_search_requests_percent_encode_utf8(spark, data_root):
     for terms, r in got.items():
         assert r.query == urllib.parse.quote(terms, safe="-._~")
         assert (r.site_id, r.limit, r.offset) == ("SXA", 50, 0)
+
+
+def _landings(spark):
+    """Invented landings: a search of three pages, one whose first page failed, and one with few results."""
+    def body(total, primary, results):
+        return json.dumps({"paging": {"total": total, "primary_results": primary}, "results": [{"id": f"L{i}", "seller": {"id": 7}} for i in range(results)]})
+
+    landed = [("a", 0, 500, 1, "{}"), ("a", 0, 200, 2, body(200, 120, 2)), ("a", 0, 200, 2, body(200, 120, 2)), ("a", 50, 500, 1, "{}"), ("a", 50, 429, 3, "{}"),
+              ("a", 100, 200, 1, body(0, 0, 2)), ("a", 100, 200, 2, "{broken"), ("a", 150, 200, 1, body(0, 0, 4)), ("b", 0, 500, 1, "{}"), ("c", 0, 200, 1, body(9, 3, 5))]
+    names = ("search_terms", "offset", "status", "landed_at", "body")
+    rows = [{**dict(zip(names, r)), "search_date": dt.date(2026, 4, 13), "landed_at": dt.datetime(2026, 4, 13, r[3])} for r in landed]
+    return spark.createDataFrame([tuple(r[f] for f in SEARCH_PAGES.fieldNames()) for r in rows], SEARCH_PAGES)
+
+
+def test_planned_pages_without_a_usable_landing_are_missing(spark):
+    got = missing_pages(_landings(spark)).collect()
+    assert sorted((r.search_terms, r.offset, r.last_status, r.landings) for r in got) == [("a", 50, 429, 2), ("b", 0, 500, 1)]
+
+
+def test_results_are_counted_on_planned_pages(spark):
+    got = results_per_search(_landings(spark)).collect()
+    assert sorted((r.search_terms, r.paging_total, r.primary_results, r.results) for r in got) == [("a", 200, 120, 4), ("c", 9, 3, 3)]
+
+
+def test_history_joins_archive_and_pages(spark, small):
+    archive = spark.read.parquet(f"{small}/listing_snapshots.parquet")
+    got = union_listing_history(archive, _landings(spark))
+    assert {r["source"]: r["count"] for r in got.groupBy("source").count().collect()} == {"archive": archive.count(), "pages": 7}
+    assert {r.seller_id for r in got.where("source = 'pages'").collect()} == {7}
