@@ -23,12 +23,20 @@ def new_listings_per_day(listings: DataFrame) -> DataFrame:
 
 
 def repeated_listing_rows(listings: DataFrame) -> DataFrame:
-    """Listing ids that occur in more than one row of the same search day."""
-    comparable = [F.array_sort(F.map_entries("attributes")).alias("attributes") if c == "attributes" else F.col(c)
-                  for c in SNAPSHOT_COLUMNS]
-    return (listings.groupBy("search_date", "search_terms", "id")
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.countDistinct(F.struct(*comparable)).alias("distinct_rows"),
+    """Listing ids that occur in more than one row of the same search day.
+
+    Rows are compared by a digest of all their columns as JSON text, which tells a null from an empty
+    value and one column from the next, so that no row is shuffled whole. Copies are counted first.
+    """
+    alike = {"attributes": F.array_sort(F.map_entries("attributes"))}
+    alike |= {c: F.col(c) + F.lit(0.0) for c in ("price", "original_price", "installments_rate")}  # -0.0 is 0.0
+    comparable = [alike.get(c, F.col(c)).alias(c) for c in SNAPSHOT_COLUMNS]
+    digest = F.unhex(F.md5(F.to_json(F.struct(*comparable), {"ignoreNullFields": "false"})))
+    keys = ["search_date", "search_terms", "id"]
+    copies = listings.groupBy(*keys, "price", digest.alias("_digest")).agg(F.count(F.lit(1)).alias("_copies"))
+    return (copies.groupBy(*keys)
+            .agg(F.sum("_copies").alias("rows"),
+                 F.count(F.lit(1)).alias("distinct_rows"),
                  F.countDistinct("price").alias("distinct_prices"))
             .where(F.col("rows") > 1))
 
