@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pricewatch import jobs
+from pricewatch.operators import price_history
 from pricewatch.operators.cleaning import clean_listings, cleaning_funnel, keyword_hit_counts, staged_listings
 from pricewatch.schemas import LISTING_SNAPSHOTS, WATCHLIST
 
@@ -98,3 +100,18 @@ def test_funnel_law_and_keyword_counts(spark):
     assert hits == {"kit": 1, "zzz": 0}
     stages = {r.id: r.dropped_by for r in staged_listings(listings, watch).collect()}
     assert stages["X0"] == "condition" and stages["X4"] is None
+
+
+def test_prices_are_joined_before_they_multiply(spark, small, monkeypatch):
+    """A price stands once per rule only where it is counted: no stored histogram and no join shuffles these rows."""
+    joined = []
+    around = price_history.bands_around
+
+    def seen(prices, keys, k):
+        joined.append(prices._jdf.queryExecution().optimizedPlan().toString())
+        return around(prices, keys, k)
+
+    monkeypatch.setattr(price_history, "bands_around", seen)
+    jobs.cleaning_rule_effects_job(spark, small)
+    [plan] = joined
+    assert plan.index("Generate explode") < plan.index("Join")  # the join is below
