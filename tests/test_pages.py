@@ -7,9 +7,9 @@ import json
 import urllib.parse
 
 from pricewatch.jobs import flatten_search_pages_job, search_requests_job
-from pricewatch.operators.flatten import missing_pages, page_plan, results_per_search, union_listing_history
+from pricewatch.operators.flatten import flatten_search_pages, missing_pages, page_plan, results_per_search, union_listing_history
 from pricewatch.schemas import SEARCH_PAGES
-from pricewatch.sources.pages import bad_page_bodies
+from pricewatch.sources.pages import bad_page_bodies, parse_landings
 from pricewatch.sources.tables import read_search_pages
 
 
@@ -78,8 +78,6 @@ def test_paging_edges_and_repeated_attributes(spark):
         plan.setdefault(r.search_terms, []).append(r.offset)
     assert {k: sorted(v) for k, v in plan.items()} == {
         "n0": [0], "n50": [0], "n51": [0, 50], "n100": [0, 50, 100], "n119": [0, 50, 100], "n2": [0]}
-    from pricewatch.operators.flatten import flatten_search_pages
-
     flat = flatten_search_pages(pages).collect()
     assert sorted(r.id for r in flat if r.search_terms == "n2") == ["A0", "A1"]
     assert not [r for r in flat if r.search_terms == "n0"]
@@ -122,3 +120,11 @@ def test_history_joins_archive_and_pages(spark, small):
     got = union_listing_history(archive, _landings(spark))
     assert {r["source"]: r["count"] for r in got.groupBy("source").count().collect()} == {"archive": archive.count(), "pages": 7}
     assert {r.seller_id for r in got.where("source = 'pages'").collect()} == {7}
+
+
+def test_bodies_and_attributes_are_parsed_once(spark):
+    """Parsing is most of the work on landed pages; a plan that names it twice does it twice."""
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    parsed = plan(parse_landings(_landings(spark)).select("reason", "usable"))
+    assert parsed.count("parse_json") + parsed.count("parseJson") == 1
+    assert plan(flatten_search_pages(_landings(spark))).count("$.attributes") == 1
