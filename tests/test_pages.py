@@ -6,10 +6,14 @@ import datetime as dt
 import json
 import urllib.parse
 
+from pyspark.sql.types import StructType
+
 from pricewatch.jobs import flatten_search_pages_job, search_requests_job
 from pricewatch.operators.flatten import flatten_search_pages, missing_pages, page_plan, results_per_search, union_listing_history
-from pricewatch.schemas import SEARCH_PAGES
-from pricewatch.sources.pages import bad_page_bodies, parse_landings
+from pricewatch.operators.storage import read_history
+from pricewatch.plans.daily import write_snapshot_stages
+from pricewatch.schemas import SEARCH_PAGES, WATCHLIST
+from pricewatch.sources.pages import bad_page_bodies, latest_of, parse_landings, read_landings
 from pricewatch.sources.tables import read_search_pages
 
 
@@ -122,6 +126,23 @@ def test_history_joins_archive_and_pages(spark, small):
     assert {r.seller_id for r in got.where("source = 'pages'").collect()} == {7}
 
 
+def test_raw_stage_has_results_as_they_landed(spark, warehouse):
+    """Texts are copied from the body, so fields keep their order, except where a copy would change a value."""
+    usual = ['{"id":"L1","price":10.5,"extra":{"z":[1,null],"a":"\u00e1"}}', '{"id":"L2"}']
+    unusual = {"long": ['{"id":"L3","price":0.12345678901234567890}'], "odd": ['"L4"', "null", "[1,2]"]}
+    landed = [(dt.date(2026, 4, 13), terms, 0, 200, dt.datetime(2026, 4, 13, 9), '{"paging": {"primary_results": 9}, "results": [%s]}' % ", ".join(results))
+              for terms, results in {"usual": usual, **unusual}.items()]
+    watchlist = spark.createDataFrame([], WATCHLIST)
+    latest = latest_of(read_landings(spark.createDataFrame(landed, SEARCH_PAGES), parsed=True, body=True))
+    write_snapshot_stages(latest, watchlist, warehouse, [dt.date(2026, 4, 13)])
+    stage = "search_date date, search_terms string, offset int, position int, result string"
+    got = {}
+    for row in read_history(spark, f"{warehouse}/stages/raw", StructType.fromDDL(stage)).orderBy("position").collect():
+        got.setdefault(row.search_terms, []).append(row.result)
+    assert got["usual"] == usual
+    assert got["odd"] == unusual["odd"] and got["long"] == ['{"id":"L3","price":0.1234567890123456789}']
+
+
 def test_bodies_and_attributes_are_parsed_once(spark):
     """Parsing is most of the work on landed pages; a plan that names it twice does it twice."""
     plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
