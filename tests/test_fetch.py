@@ -5,6 +5,7 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricewatch import schemas
 from pricewatch.plans.daily import PA, PF, daily_run_from_fetch, table_path
@@ -49,6 +50,14 @@ def test_recorded_fetch(spark, recorded, tmp_path):
     assert landed == {("fine", 0): 1, ("fine", 50): 1, ("fine", 100): 1, ("fourth", 0): 4, ("never", 0): 4, ("silent", 0): 1, ("exact", 0): 1}
 
 
+def test_recorded_bodies_are_not_shuffled(spark, recorded):
+    """Every round looks at the whole log, so the requests go to the bodies, not the other way round."""
+    asked = recorded[0].select("search_date", "search_terms", "offset").distinct().withColumn("attempt", F.lit(1))
+    answers = recorded_answers(recorded[0])(asked)
+    assert "strategy=broadcast" in answers._jdf.queryExecution().analyzed().toString()
+    assert sorted((r.search_terms, r.offset, r.status) for r in answers.collect()) == sorted((*page, log[0][0]) for page, log in LOG.items())
+
+
 def test_fetch_from_executors(spark, recorded, tmp_path):
     def transport(site_id, query, limit, offset):
         return (200, body(60, offset)) if query == "fine" else (503, "{}")
